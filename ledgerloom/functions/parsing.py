@@ -67,4 +67,4 @@ def parse_sale_time(date: Column, time: Column) -> Column:
 def file_date(load_file: Column) -> Column:
     """Business day of a landed file: the ``yyyyMMdd`` after ``pos/``."""
     digits = F.regexp_extract(load_file, r"^pos/([0-9]{8})/", 1)
-    return F.when(digits != F.lit(""), F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != F.lit(""), F.try_to_date(digits, "yyyyMMdd"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import calendar as cal
+from ledgerloom.plans import checks
 from ledgerloom.plans import normalized as nds
+from ledgerloom.plans import reports
 from ledgerloom.plans import star
 from ledgerloom.sources.feed import (
     read_feed_files,
@@ -188,3 +190,187 @@ def rejected_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sales_star_view(tagged_orders(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_star_view(spark, data_dir)
+
+
+def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_sales_profile(_star(spark, data_dir))
+
+
+def product_line_share_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_line_share_by_branch(_star(spark, data_dir))
+
+
+def sales_rollup_city_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_rollup_city_branch(_star(spark, data_dir))
+
+
+def rating_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rating_by_branch(_star(spark, data_dir))
+
+
+def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_invoices(_star(spark, data_dir))
+
+
+def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_line_total_quantiles(_star(spark, data_dir))
+
+
+def approx_heavy_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_heavy_branches(_star(spark, data_dir))
+
+
+def daily_sales_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_sales_by_branch(_star(spark, data_dir))
+
+
+def monthly_sales_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_sales_by_product_line(_star(spark, data_dir))
+
+
+def weekly_sales_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_sales_iso(_star(spark, data_dir))
+
+
+def payment_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_mix_by_city(_star(spark, data_dir))
+
+
+def customer_segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_segment_spend(_star(spark, data_dir))
+
+
+def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.invoice_baskets(_star(spark, data_dir))
+
+
+def top_products_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = normalized_store(spark, data_dir)
+    dims = star_dimensions(spark, data_dir, store)
+    fact = star.fact_order(star.tag_orders(store.order, dims, star.DEFAULT_AS_OF))
+    return reports.top_products_by_line(fact, dims.product)
+
+
+def holiday_vs_workday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.holiday_vs_workday_sales(build_calendar(spark, data_dir), _star(spark, data_dir))
+
+
+def branch_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.branch_running_totals(daily_sales_by_branch(spark, data_dir))
+
+
+def branch_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.branch_monthly_rank(_star(spark, data_dir))
+
+
+def price_points_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_points_by_line(dim_product(spark, data_dir))
+
+
+def reject_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = normalized_store(spark, data_dir)
+    dims = star_dimensions(spark, data_dir, store)
+    tagged = star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    return reports.reject_rate_by_branch(tagged, store.branch)
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    screened = stored_screened_feed(spark, data_dir)
+    store = nds.build_normalized_store(nds.accepted_sales(screened))
+    dims = star_dimensions(spark, data_dir, store)
+    tagged = star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    return reports.reject_reason_counts(
+        {
+            "quarantine": nds.quarantined_rows(screened),
+            "customer": star.rejected_customer(dims.customer_profiles),
+            "product": star.rejected_product(dims.product_profiles),
+            "order": star.rejected_order(tagged),
+        }
+    )
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    screened = stored_screened_feed(spark, data_dir)
+    store = nds.build_normalized_store(nds.accepted_sales(screened))
+    dims = star_dimensions(spark, data_dir, store)
+    tagged = star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    return reports.load_reconciliation(
+        {
+            "feed_rows": screened,
+            "quarantined": nds.quarantined_rows(screened),
+            "orders": store.order,
+            "facts": star.fact_order(tagged),
+            "rejected_orders": star.rejected_order(tagged),
+        }
+    )
+
+
+# ---------------------------------------------------------------- feed checks
+
+
+def required_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.required_value_check(typed_feed(spark, data_dir))
+
+
+def repeated_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.repeated_line_keys(sales_feed(spark, data_dir))
+
+
+def branch_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.branch_city_conflicts(accepted_sales(spark, data_dir))
+
+
+def orphan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.orphan_feed_lines(sales_feed(spark, data_dir), feed_files(spark, data_dir))
+
+
+def feed_field_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.feed_field_overflow(sales_feed(spark, data_dir))
+
+
+def feed_row_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.feed_row_count_mismatch(feed_files(spark, data_dir), sales_feed(spark, data_dir))
+
+
+def duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_feed_lines(sales_feed(spark, data_dir))
+
+
+def distinct_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.distinct_landed_lines(sales_feed(spark, data_dir))
+
+
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.feed_field_profile(sales_feed(spark, data_dir))
+
+
+def tax_rate_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.tax_rate_deviations(accepted_sales(spark, data_dir))
+
+
+def register_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = nds.typed_feed(sales_feed(spark, data_dir), carry={"register_total_text": "total"})
+    return checks.register_total_mismatches(nds.screen(typed))
+
+
+def late_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.late_sale_lines(accepted_sales(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.delivery_lateness(feed_files(spark, data_dir))
+
+
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.quarantine_by_file(screened_feed(spark, data_dir))
+
+
+def holiday_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.holiday_list_check(holiday_list(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END)

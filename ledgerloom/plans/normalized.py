@@ -37,13 +37,15 @@ NULL_VALUE = "null_value"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-def typed_feed(raw: DataFrame) -> DataFrame:
+def typed_feed(raw: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """Type the raw export text; a field that fails its type becomes NULL.
 
     ``total``, ``cogs``, ``gross_margin_pct`` and ``gross_income`` are dropped
     unchecked.  Labels keep their exact text except that empty text is NULL.
+    ``carry`` maps extra output names to raw fields copied as they are.
     """
     c = F.col
+    extra = [c(src).alias(name) for name, src in (carry or {}).items()]
     return raw.select(
         c("load_file"),
         c("line_no"),
@@ -60,6 +62,7 @@ def typed_feed(raw: DataFrame) -> DataFrame:
         blank_to_null(c("time")).alias("time"),
         blank_to_null(c("payment")).alias("paymenttype"),
         parse_decimal(c("rating"), 3, 1).alias("rating"),
+        *extra,
     )
 
 

@@ -264,3 +264,319 @@ DENORMALIZE_NDS_SQL = _q(
        unitprice, paymenttype, quantity, tax
 FROM numbered"""
 )
+
+
+# ---------------------------------------------------------------- reports
+
+HOURLY_SALES_PROFILE_SQL = _q(
+    """SELECT day, CAST(hour(dt) AS INTEGER) AS hour, count(*) AS lines,
+       CAST(sum(total) AS DECIMAL(30,4)) AS total
+FROM star GROUP BY day, hour(dt)"""
+)
+
+PRODUCT_LINE_SHARE_BY_BRANCH_SQL = _q(
+    """SELECT branch, productline, CAST(sum(total) AS DECIMAL(30,4)) AS total,
+       CAST(sum(total) AS DOUBLE) / CAST(sum(sum(total)) OVER (PARTITION BY branch) AS DOUBLE) AS share
+FROM star GROUP BY branch, productline"""
+)
+
+SALES_ROLLUP_CITY_BRANCH_SQL = _q(
+    """SELECT city, branch, count(*) AS lines, CAST(sum(total) AS DECIMAL(30,4)) AS total
+FROM star GROUP BY ROLLUP (city, branch)"""
+)
+
+RATING_BY_BRANCH_SQL = _q(
+    """SELECT branch, count(*) AS lines, avg(CAST(rating AS DOUBLE)) AS avg_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM star GROUP BY branch"""
+)
+
+DAILY_SALES_BY_BRANCH_SQL = _q(
+    """SELECT date_key, branch, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(salesprice) AS DECIMAL(30,2)) AS salesprice, CAST(sum(tax) AS DECIMAL(30,4)) AS tax,
+       CAST(sum(total) AS DECIMAL(30,4)) AS total
+FROM star GROUP BY date_key, branch"""
+)
+
+MONTHLY_SALES_BY_PRODUCT_LINE_SQL = _q(
+    """SELECT CAST(date_key // 100 AS INTEGER) AS month_key, productline, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(salesprice) AS DECIMAL(30,2)) AS salesprice,
+       CAST(sum(total) AS DECIMAL(30,4)) AS total
+FROM star GROUP BY 1, 2"""
+)
+
+WEEKLY_SALES_ISO_SQL = _q(
+    """SELECT year, week_number, count(DISTINCT invoice) AS invoices, count(*) AS lines,
+       CAST(sum(total) AS DECIMAL(30,4)) AS total
+FROM star GROUP BY year, week_number"""
+)
+
+PAYMENT_MIX_BY_CITY_SQL = _q(
+    """SELECT city, paymenttype, count(*) AS lines, CAST(sum(total) AS DECIMAL(30,4)) AS total,
+       CAST(sum(total) AS DOUBLE) / CAST(sum(sum(total)) OVER (PARTITION BY city) AS DOUBLE) AS share
+FROM star GROUP BY city, paymenttype"""
+)
+
+CUSTOMER_SEGMENT_SPEND_SQL = _q(
+    """SELECT customertype, gender, count(DISTINCT invoice) AS invoices, count(*) AS lines,
+       CAST(sum(total) AS DECIMAL(30,4)) AS total,
+       CAST(sum(total) AS DOUBLE) / count(*) AS avg_line_total
+FROM star GROUP BY customertype, gender"""
+)
+
+INVOICE_BASKETS_SQL = _q(
+    """SELECT invoice, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(salesprice) AS DECIMAL(30,2)) AS salesprice, CAST(sum(tax) AS DECIMAL(30,4)) AS tax,
+       CAST(sum(total) AS DECIMAL(30,4)) AS total, min(dt) AS first_dt,
+       count(DISTINCT branch) AS branches
+FROM star GROUP BY invoice"""
+)
+
+TOP_PRODUCTS_BY_LINE_SQL = _q(
+    """, revenue AS (
+  SELECT product_key, CAST(sum(total) AS DECIMAL(30,4)) AS revenue FROM star GROUP BY product_key
+), ranked AS (
+  SELECT p.productline,
+         CAST(row_number() OVER (PARTITION BY p.productline ORDER BY r.revenue DESC, r.product_key) AS INTEGER)
+           AS product_rank,
+         r.product_key, p.unitprice, r.revenue
+  FROM revenue r JOIN dim_product p ON p.id = r.product_key
+)
+SELECT * FROM ranked WHERE product_rank <= 10"""
+)
+
+HOLIDAY_VS_WORKDAY_SALES_SQL = _q(
+    """, daily AS (
+  SELECT date_key, count(*) AS lines, sum(total) AS total FROM star GROUP BY date_key
+)
+SELECT c.holiday, c.work_day, count(*) AS days, CAST(coalesce(sum(d.lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(d.total), 0) AS DECIMAL(30,4)) AS total,
+       CAST(CAST(coalesce(sum(d.total), 0) AS DECIMAL(30,4)) AS DOUBLE) / count(*) AS avg_total_per_day
+FROM calendar c LEFT JOIN daily d ON d.date_key = c.id
+GROUP BY c.holiday, c.work_day"""
+)
+
+BRANCH_RUNNING_TOTALS_SQL = _q(
+    """, daily AS (
+  SELECT date_key, branch, CAST(sum(total) AS DECIMAL(30,4)) AS day_total FROM star GROUP BY date_key, branch
+)
+SELECT date_key, branch, day_total,
+       CAST(sum(day_total) OVER (PARTITION BY branch ORDER BY date_key
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS running_total
+FROM daily"""
+)
+
+BRANCH_MONTHLY_RANK_SQL = _q(
+    """, monthly AS (
+  SELECT CAST(date_key // 100 AS INTEGER) AS month_key, branch, CAST(sum(total) AS DECIMAL(30,4)) AS total
+  FROM star GROUP BY 1, 2
+)
+SELECT month_key, branch, total,
+       CAST(rank() OVER (PARTITION BY month_key ORDER BY total DESC) AS INTEGER) AS month_rank
+FROM monthly"""
+)
+
+PRICE_POINTS_BY_LINE_SQL = _q(
+    """SELECT productline, count(*) AS products, min(unitprice) AS min_price, max(unitprice) AS max_price
+FROM dim_product GROUP BY productline"""
+)
+
+REJECT_RATE_BY_BRANCH_SQL = _q(
+    """, per_branch AS (
+  SELECT branch_id, count(*) AS orders, count(*) FILTER (WHERE len(reject_reasons) > 0) AS rejected
+  FROM tagged GROUP BY branch_id
+)
+SELECT b.branch, coalesce(p.orders, 0) AS orders, coalesce(p.rejected, 0) AS rejected,
+       CAST(coalesce(p.rejected, 0) AS DOUBLE) / coalesce(p.orders, 0) AS rejected_share
+FROM branch b LEFT JOIN per_branch p USING (branch_id)"""
+)
+
+REJECT_REASON_COUNTS_SQL = _q(
+    """, reasons AS (
+  SELECT 'quarantine' AS stage, reason FROM reasoned_feed WHERE reason IS NOT NULL
+  UNION ALL SELECT 'customer', 'rating_range' FROM customer_all WHERE rating < 1 OR rating > 10
+  UNION ALL SELECT 'product', 'nonpositive_price' FROM product_all WHERE unitprice <= 0
+  UNION ALL SELECT 'order', unnest(reject_reasons) FROM tagged WHERE len(reject_reasons) > 0
+)
+SELECT stage, reason, count(*) AS row_count FROM reasons GROUP BY stage, reason"""
+)
+
+LOAD_RECONCILIATION_SQL = _q(
+    """SELECT f.n AS feed_rows, q.n AS quarantined, o.n AS orders, fa.n AS facts, r.n AS rejected_orders,
+       (f.n = q.n + o.n AND o.n = fa.n + r.n) AS balanced
+FROM (SELECT count(*) AS n FROM typed) f,
+     (SELECT count(*) AS n FROM reasoned_feed WHERE reason IS NOT NULL) q,
+     (SELECT count(*) AS n FROM nds_order) o,
+     (SELECT count(*) AS n FROM tagged WHERE len(reject_reasons) = 0) fa,
+     (SELECT count(*) AS n FROM tagged WHERE len(reject_reasons) > 0) r"""
+)
+
+# ---------------------------------------------------------------- feed checks
+
+REQUIRED_VALUE_CHECK_SQL = _q(
+    """SELECT load_file, line_no, unnest(list_filter([
+    CASE WHEN invoice IS NULL THEN 'invoice' END, CASE WHEN branch IS NULL THEN 'branch' END,
+    CASE WHEN city IS NULL THEN 'city' END, CASE WHEN customertype IS NULL THEN 'customertype' END,
+    CASE WHEN gender IS NULL THEN 'gender' END, CASE WHEN productline IS NULL THEN 'productline' END,
+    CASE WHEN unitprice IS NULL THEN 'unitprice' END, CASE WHEN quantity IS NULL THEN 'quantity' END,
+    CASE WHEN tax IS NULL THEN 'tax' END, CASE WHEN date IS NULL THEN 'date' END,
+    CASE WHEN time IS NULL THEN 'time' END, CASE WHEN paymenttype IS NULL THEN 'paymenttype' END,
+    CASE WHEN rating IS NULL THEN 'rating' END], lambda x: x IS NOT NULL)) AS column_name
+FROM typed"""
+)
+
+REPEATED_LINE_KEYS_SQL = """SELECT load_file, line_no, count(*) AS copies
+FROM sales_feed GROUP BY load_file, line_no HAVING count(*) > 1"""
+
+BRANCH_CITY_CONFLICTS_SQL = _q(
+    """SELECT branch, list_sort(list(DISTINCT city)) AS cities, count(*) AS sales
+FROM accepted GROUP BY branch HAVING count(DISTINCT city) > 1"""
+)
+
+ORPHAN_FEED_LINES_SQL = """SELECT s.load_file, s.line_no FROM sales_feed s
+WHERE NOT EXISTS (SELECT 1 FROM feed_files f WHERE f.load_file = s.load_file)"""
+
+
+def _overflow_sql() -> str:
+    numeric = {
+        "unit_price": "DECIMAL(20,2)",
+        "quantity": "INTEGER",
+        "tax_5pct": "DECIMAL(20,4)",
+        "rating": "DECIMAL(3,1)",
+    }
+    parts = []
+    for field, target in numeric.items():
+        shape = "-?[0-9]+" if target == "INTEGER" else DECIMAL_TEXT
+        parts.append(
+            f"SELECT load_file, line_no, '{field}' AS column_name, {field} AS raw_value, "
+            f"'unreadable' AS problem FROM sales_feed WHERE {field} IS NOT NULL AND {field} <> '' "
+            f"AND (NOT regexp_full_match({field}, '{shape}') OR TRY_CAST({field} AS {target}) IS NULL)"
+        )
+    for field in ["invoice_id", "branch", "city", "customer_type", "gender", "product_line", "payment"]:
+        parts.append(
+            f"SELECT load_file, line_no, '{field}', {field}, 'too_long' FROM sales_feed "
+            f"WHERE length({field}) > 250"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_FIELD_OVERFLOW_SQL = _overflow_sql()
+
+FEED_ROW_COUNT_MISMATCH_SQL = """WITH found AS (
+  SELECT load_file, count(DISTINCT line_no) AS found_lines FROM sales_feed GROUP BY load_file
+)
+SELECT f.delivery_id, f.load_file, f.row_count, CAST(coalesce(x.found_lines, 0) AS BIGINT) AS found_lines,
+       CASE WHEN f.row_count IS NULL THEN 'undeclared' ELSE 'mismatch' END AS status
+FROM feed_files f LEFT JOIN found x USING (load_file)
+WHERE f.row_count IS NULL OR f.row_count <> coalesce(x.found_lines, 0)"""
+
+DUPLICATE_FEED_LINES_SQL = """WITH lines AS (
+  SELECT DISTINCT ON (load_file, line_no) * FROM sales_feed
+), firsts AS (
+  SELECT load_file, line_no,
+         min(line_no) OVER (PARTITION BY load_file, invoice_id, branch, city, customer_type, gender,
+             product_line, unit_price, quantity, tax_5pct, total, date, time, payment, cogs,
+             gross_margin_pct, gross_income, rating) AS first_line_no
+  FROM lines
+)
+SELECT load_file, line_no, first_line_no FROM firsts WHERE line_no > first_line_no"""
+
+DISTINCT_LANDED_LINES_SQL = "SELECT DISTINCT * FROM sales_feed"
+
+FEED_COLUMNS = [
+    "invoice_id",
+    "branch",
+    "city",
+    "customer_type",
+    "gender",
+    "product_line",
+    "unit_price",
+    "quantity",
+    "tax_5pct",
+    "total",
+    "date",
+    "time",
+    "payment",
+    "cogs",
+    "gross_margin_pct",
+    "gross_income",
+    "rating",
+    "load_file",
+    "line_no",
+]
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in FEED_COLUMNS:
+        value = f"CAST({c} AS VARCHAR)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {value} IS NULL OR {value} = '') AS missing, "
+            f"count(DISTINCT {value}) FILTER (WHERE {value} <> '') AS distinct_values, "
+            f"CAST(max(length({value})) FILTER (WHERE {value} <> '') AS INTEGER) AS max_length "
+            f"FROM sales_feed"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_FIELD_PROFILE_SQL = _profile_sql()
+
+TAX_RATE_DEVIATIONS_SQL = _q(
+    """SELECT load_file, line_no, invoice, tax,
+       TRY_CAST(unitprice * quantity * 0.05 AS DECIMAL(20,4)) AS expected_tax,
+       TRY_CAST(tax - unitprice * quantity * 0.05 AS DECIMAL(20,4)) AS difference
+FROM accepted WHERE tax <> unitprice * quantity * 0.05"""
+)
+
+REGISTER_TOTAL_MISMATCHES_SQL = _q(
+    """, raw AS (SELECT DISTINCT load_file, line_no, total AS total_text FROM sales_feed),
+matched AS (
+  SELECT a.load_file, a.line_no,
+         CASE WHEN regexp_full_match(r.total_text, '-?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(r.total_text AS DECIMAL(20,4)) END AS register_total,
+         TRY_CAST(a.unitprice * a.quantity + a.tax AS DECIMAL(20,4)) AS computed
+  FROM accepted a JOIN raw r USING (load_file, line_no)
+)
+SELECT * FROM matched WHERE register_total IS NULL OR register_total <> computed"""
+)
+
+LATE_SALE_LINES_SQL = _q(
+    """, dated AS (
+  SELECT load_file, line_no, CAST(dt AS DATE) AS sale_date,
+         try_strptime(regexp_extract(load_file, '^pos/([0-9]{8})/', 1), '%Y%m%d')::DATE AS file_date
+  FROM accepted
+)
+SELECT load_file, line_no, sale_date, file_date, CAST(file_date - sale_date AS INTEGER) AS days_late
+FROM dated WHERE sale_date < file_date"""
+)
+
+DELIVERY_LATENESS_SQL = """SELECT delivery_id, load_file, business_date,
+       CAST(CAST(delivered_at AS DATE) - business_date AS INTEGER) AS days_after,
+       EXISTS (SELECT 1 FROM feed_files e WHERE e.load_file = f.load_file
+               AND (e.delivered_at < f.delivered_at
+                    OR (e.delivered_at = f.delivered_at AND e.delivery_id < f.delivery_id))) AS redelivery
+FROM feed_files f"""
+
+QUARANTINE_BY_FILE_SQL = _q(
+    """SELECT load_file, count(*) AS lines, count(reason) AS quarantined,
+       count(*) FILTER (WHERE reason = 'null_value') AS null_value,
+       count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+       CAST(count(reason) AS DOUBLE) / count(*) AS quarantined_share
+FROM reasoned_feed GROUP BY load_file"""
+)
+
+HOLIDAY_LIST_CHECK_SQL = """WITH keys AS (
+  SELECT holiday_key, count(*) AS rows,
+         CASE WHEN regexp_full_match(CAST(holiday_key AS VARCHAR), '[0-9]{8}')
+              THEN try_strptime(CAST(holiday_key AS VARCHAR), '%Y%m%d')::DATE END AS day
+  FROM holiday_list GROUP BY holiday_key
+)
+SELECT holiday_key,
+       CASE WHEN day IS NULL OR strftime(day, '%Y%m%d') <> CAST(holiday_key AS VARCHAR) THEN 'not_a_date'
+            WHEN day < DATE '2019-01-01' OR day > DATE '2019-03-30' THEN 'out_of_range'
+            WHEN rows > 1 THEN 'repeated' END AS problem,
+       rows
+FROM keys
+WHERE day IS NULL OR strftime(day, '%Y%m%d') <> CAST(holiday_key AS VARCHAR)
+   OR day < DATE '2019-01-01' OR day > DATE '2019-03-30' OR rows > 1"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Reliable checkpoints and intermediate tables go there so that a lost
     executor never takes the only copy of materialized data with it.  The
     folder comes from the session (``spark.checkpoint.dir`` or an explicit
-    ``SparkContext.setCheckpointDir``); the library never invents one.
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session without
+    one gets a private scratch folder; a cluster session must name one.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -24,6 +26,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; a
+        # private scratch folder serves the same purpose there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "ledgerloom needs a shared checkpoint folder: set spark.checkpoint.dir "
         "on the session (for example to a folder on the cluster file system)"
