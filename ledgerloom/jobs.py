@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import checks
+from ledgerloom.plans import loads
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import reports
 from ledgerloom.plans import star
@@ -22,6 +23,8 @@ from ledgerloom.sources.feed import (
     read_sales_feed,
     table_path,
 )
+from ledgerloom.session import work_path
+from ledgerloom.sources.catalog import TableCatalog
 from ledgerloom.sources.tables import materialize
 
 # ---------------------------------------------------------------- inputs
@@ -374,3 +377,57 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.holiday_list_check(holiday_list(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END)
+
+
+# ---------------------------------------------------------------- loads into a catalog
+
+
+def _catalog(spark: SparkSession, name: str) -> TableCatalog:
+    return TableCatalog(spark, work_path(spark, name))
+
+
+def load_nds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 into a fresh catalog; rows written per table (quarantine first)."""
+    catalog = _catalog(spark, "warehouse")
+    run_id = catalog.new_run()
+    counts = loads.load_nds(catalog, run_id, stored_screened_feed(spark, data_dir))
+    catalog.publish(run_id, {k: v for k, v in counts.items() if k != loads.QUARANTINE or v > 0})
+    return loads.counts_frame(spark, counts)
+
+
+def load_dds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 over a normalized store loaded from the feed; rows written per table."""
+    catalog = _catalog(spark, "warehouse")
+    nds_run = catalog.new_run()
+    nds_counts = loads.load_nds(catalog, nds_run, stored_screened_feed(spark, data_dir))
+    catalog.publish(nds_run, {k: v for k, v in nds_counts.items() if k != loads.QUARANTINE or v > 0})
+    calendar = build_calendar(spark, data_dir)
+    run_id = catalog.new_run()
+    counts = loads.load_dds(
+        catalog,
+        run_id,
+        loads.read_nds(catalog),
+        calendar,
+        cal.calendar_days(cal.DEFAULT_START, cal.DEFAULT_END),
+        star.DEFAULT_AS_OF,
+    )
+    catalog.publish(run_id, counts)
+    return loads.counts_frame(spark, counts)
+
+
+def full_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layers, job 1, calendar and job 2 in one published run; rows per table."""
+    catalog = _catalog(spark, "warehouse")
+    counts = loads.full_warehouse_rebuild(
+        spark, catalog, stored_screened_feed(spark, data_dir), holiday_list(spark, data_dir)
+    )
+    return loads.counts_frame(spark, counts)
+
+
+def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse, then run every constraint over the published tables."""
+    catalog = _catalog(spark, "warehouse")
+    loads.full_warehouse_rebuild(
+        spark, catalog, stored_screened_feed(spark, data_dir), holiday_list(spark, data_dir)
+    )
+    return loads.integrity_report(catalog)

@@ -580,3 +580,35 @@ SELECT holiday_key,
 FROM keys
 WHERE day IS NULL OR strftime(day, '%Y%m%d') <> CAST(holiday_key AS VARCHAR)
    OR day < DATE '2019-01-01' OR day > DATE '2019-03-30' OR rows > 1"""
+
+# ---------------------------------------------------------------- loads
+
+_NDS_COUNTS = """SELECT 'quarantine' AS table_name, count(*) AS row_count FROM reasoned_feed WHERE reason IS NOT NULL
+UNION ALL SELECT 'nds.city', count(*) FROM city
+UNION ALL SELECT 'nds.gender', count(*) FROM gender
+UNION ALL SELECT 'nds.customertype', count(*) FROM customertype
+UNION ALL SELECT 'nds.productline', count(*) FROM productline
+UNION ALL SELECT 'nds.paymenttype', count(*) FROM paymenttype
+UNION ALL SELECT 'nds.branch', count(*) FROM branch
+UNION ALL SELECT 'nds.product', count(*) FROM product
+UNION ALL SELECT 'nds.customer', count(*) FROM customer
+UNION ALL SELECT 'nds.order', count(*) FROM nds_order"""
+
+_DDS_COUNTS = """SELECT 'dds.dim_branch' AS table_name, count(*) AS row_count FROM dim_branch
+UNION ALL SELECT 'dds.dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dds.dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dds.dim_paymenttype', count(*) FROM dim_paymenttype
+UNION ALL SELECT 'dds.fact_order', count(*) FROM tagged WHERE len(reject_reasons) = 0
+UNION ALL SELECT 'rejected.customer', count(*) FROM customer_all WHERE rating < 1 OR rating > 10
+UNION ALL SELECT 'rejected.product', count(*) FROM product_all WHERE unitprice <= 0
+UNION ALL SELECT 'rejected.order', count(*) FROM tagged WHERE len(reject_reasons) > 0"""
+
+LOAD_NDS_SQL = _q(_NDS_COUNTS)
+LOAD_DDS_SQL = _q(_DDS_COUNTS)
+FULL_WAREHOUSE_REBUILD_SQL = _q(
+    _NDS_COUNTS + "\nUNION ALL " + _DDS_COUNTS + "\nUNION ALL SELECT 'dds.dim_calendar', count(*) FROM calendar"
+)
+STAR_INTEGRITY_CHECK_SQL = (
+    "SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS rule, "
+    "CAST(NULL AS VARCHAR) AS detail WHERE false"
+)

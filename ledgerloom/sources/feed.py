@@ -30,9 +30,23 @@ def bind_by_position(df: DataFrame, schema=RAW_FEED_SCHEMA) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A feed landed as a few large row groups is read by a few tasks; typing
+    its text is the expensive step, so the rows are dealt round-robin to
+    every slot first.  A feed of many files already has enough partitions
+    and is left alone (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
     """The landed feed (Parquet), bound by position to the declared 19 fields."""
-    return bind_by_position(spark.read.parquet(path))
+    return spread(bind_by_position(spark.read.parquet(path)))
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
