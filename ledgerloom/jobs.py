@@ -10,10 +10,14 @@ and returns a DataFrame.  They wire the readers to the table builders in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.dates import month_key
 
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import checks
 from ledgerloom.plans import loads
+from ledgerloom.plans import maintenance
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import reports
 from ledgerloom.plans import star
@@ -24,8 +28,11 @@ from ledgerloom.sources.feed import (
     table_path,
 )
 from ledgerloom.session import work_path
+from ledgerloom.schemas import NDS_WRITE_ORDER
+from ledgerloom.sources import jdbc
 from ledgerloom.sources.catalog import TableCatalog
-from ledgerloom.sources.tables import materialize
+from ledgerloom.sources.csv import read_text_csv, write_csv_if_any
+from ledgerloom.sources.tables import materialize, write_partitioned
 
 # ---------------------------------------------------------------- inputs
 
@@ -431,3 +438,65 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, catalog, stored_screened_feed(spark, data_dir), holiday_list(spark, data_dir)
     )
     return loads.integrity_report(catalog)
+
+
+# ---------------------------------------------------------------- store edits, exports, connectors
+
+
+def delete_city_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete requests against the city table, refused while branches refer to a city."""
+    store = _lookup_store(spark, data_dir)
+    return maintenance.delete_city_requests(spark, store.city, store.branch)
+
+
+def city_key_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch table after every city key c is changed to c + 1000."""
+    store = _lookup_store(spark, data_dir)
+    _, branch = maintenance.cascade_city_keys(store.city, store.branch, 1000)
+    return branch
+
+
+def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact written in month folders (month_key = yyyyMM) and read back."""
+    fact = fact_order(spark, data_dir).withColumn("month_key", month_key(F.col("date_key")))
+    path = work_path(spark, "fact-by-month")
+    write_partitioned(fact, path, ["month_key"])
+    stored = spark.read.parquet(path)
+    return stored.select(*fact.columns)
+
+
+def quarantine_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows written as headered CSV (only when any) and read back as text."""
+    rows = quarantined_rows(spark, data_dir)
+    path = work_path(spark, "quarantine-csv")
+    written = write_csv_if_any(rows, path)
+    if written == 0:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in rows.columns))
+    return read_text_csv(spark, path, rows.columns)
+
+
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the nine normalized tables over JDBC, parents first, and read them back.
+
+    The database is an in-memory Derby instance inside this Spark process;
+    pass a real URL to ``ledgerloom.sources.jdbc`` for a shared database.
+    """
+    import uuid
+
+    store = normalized_store(spark, data_dir)
+    url = f"jdbc:derby:memory:ledgerloom_{uuid.uuid4().hex};create=true"
+    props = {"driver": DERBY_DRIVER}
+    rows = []
+    for name in NDS_WRITE_ORDER:
+        jdbc.jdbc_append(store.table(name), url, name, props)
+    for name in NDS_WRITE_ORDER:
+        expected = store.table(name)
+        back = jdbc.jdbc_read(spark, url, name, props).select(
+            *[F.col(f.name).cast(f.dataType) for f in expected.schema.fields]
+        )
+        same = back.exceptAll(expected).limit(1).count() == 0 and expected.exceptAll(back).limit(1).count() == 0
+        rows.append((f"nds.{name}", back.count(), same))
+    return spark.createDataFrame(rows, "table_name string, row_count long, same boolean")

@@ -612,3 +612,45 @@ STAR_INTEGRITY_CHECK_SQL = (
     "SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS rule, "
     "CAST(NULL AS VARCHAR) AS detail WHERE false"
 )
+
+# ---------------------------------------------------------------- store edits and exports
+
+DELETE_CITY_RESTRICT_SQL = _q(
+    """, cities AS (
+  SELECT city_id, city FROM city
+  UNION ALL SELECT (SELECT coalesce(max(city_id) + 1, 0) FROM city), 'Unused Town'
+), refs AS (
+  SELECT city_id, count(*) AS n FROM branch GROUP BY city_id
+), r1 AS (
+  SELECT 'R1' AS request, c.city, CAST(coalesce(r.n, 0) AS BIGINT) AS blocking_branches
+  FROM cities c LEFT JOIN refs r USING (city_id)
+), r1_out AS (
+  SELECT *, CASE WHEN max(blocking_branches) OVER () > 0 THEN 'refused' ELSE 'deleted' END AS outcome FROM r1
+)
+SELECT * FROM r1_out
+UNION ALL
+SELECT 'R2', 'Unused Town', CAST(0 AS BIGINT), 'deleted'
+WHERE EXISTS (SELECT 1 FROM r1_out WHERE outcome = 'refused')"""
+)
+
+CITY_KEY_CASCADE_SQL = _q("SELECT branch_id, city_id + 1000 AS city_id, branch FROM branch")
+
+PUBLISH_FACT_BY_MONTH_SQL = _q(
+    """SELECT date_key, branch_key, customer_key, product_key, paymenttype_key, dt, invoice,
+       unitprice, quantity, salesprice, tax, total, CAST(date_key // 100 AS INTEGER) AS month_key
+FROM star"""
+)
+
+QUARANTINE_CSV_EXPORT_SQL = _q(
+    """SELECT load_file, CAST(line_no AS VARCHAR) AS line_no, invoice, branch, city, customertype, gender,
+       productline, CAST(unitprice AS VARCHAR) AS unitprice, CAST(quantity AS VARCHAR) AS quantity,
+       CAST(tax AS VARCHAR) AS tax, date, time, paymenttype, CAST(rating AS VARCHAR) AS rating,
+       reason AS reject_reasons
+FROM reasoned_feed WHERE reason IS NOT NULL"""
+)
+
+JDBC_ROUND_TRIP_SQL = _q(
+    """SELECT table_name, row_count, true AS same FROM ("""
+    + _NDS_COUNTS
+    + """) WHERE table_name <> 'quarantine'"""
+)

@@ -29,3 +29,15 @@ def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` in one folder per partition value; a rerun replaces only
+    the partitions it writes (dynamic partition overwrite)."""
+    (
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
