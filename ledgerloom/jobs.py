@@ -28,11 +28,12 @@ from ledgerloom.sources.feed import (
     table_path,
 )
 from ledgerloom.session import work_path
-from ledgerloom.schemas import NDS_WRITE_ORDER
+from ledgerloom.schemas import ACCEPTED_COLUMNS, NDS_WRITE_ORDER
 from ledgerloom.sources import jdbc
 from ledgerloom.sources.catalog import TableCatalog
 from ledgerloom.sources.csv import read_text_csv, write_csv_if_any
 from ledgerloom.sources.tables import materialize, write_partitioned
+from ledgerloom.streaming import ingest
 
 # ---------------------------------------------------------------- inputs
 
@@ -500,3 +501,43 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         same = back.exceptAll(expected).limit(1).count() == 0 and expected.exceptAll(back).limit(1).count() == 0
         rows.append((f"nds.{name}", back.count(), same))
     return spark.createDataFrame(rows, "table_name string, row_count long, same boolean")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.feed_stream(spark, data_dir, "sales_feed.parquet")
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a clean sink and a quarantine sink; return the clean sink."""
+    root = work_path(spark, "stream-ingest")
+    query = ingest.start_feed_ingest(
+        _feed_stream(spark, data_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return ingest.read_batches(spark, f"{root}/clean", ACCEPTED_COLUMNS)
+
+
+def stream_daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sales per sale day and branch, kept up to date as feed lines land."""
+    root = work_path(spark, "stream-totals")
+    query = ingest.start_running_totals(
+        ingest.daily_branch_totals(_feed_stream(spark, data_dir)), f"{root}/totals", f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return ingest.latest_totals(spark, f"{root}/totals", ["sale_date", "branch"]).select(
+        "sale_date", "branch", "lines", "quantity", "gross"
+    )
+
+
+def stream_quarantine_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per file day and reason, kept up to date as files land."""
+    root = work_path(spark, "stream-quarantine")
+    query = ingest.start_running_totals(
+        ingest.quarantine_counters(_feed_stream(spark, data_dir)), f"{root}/counters", f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    counters = ingest.latest_totals(spark, f"{root}/counters", ["file_date"])
+    return ingest.quarantine_monitor_view(counters)

@@ -654,3 +654,28 @@ JDBC_ROUND_TRIP_SQL = _q(
     + _NDS_COUNTS
     + """) WHERE table_name <> 'quarantine'"""
 )
+
+# ---------------------------------------------------------------- streaming results
+
+STREAM_FEED_INGEST_SQL = ACCEPTED_SALES_SQL
+
+STREAM_DAILY_BRANCH_TOTALS_SQL = _q(
+    """SELECT CAST(dt AS DATE) AS sale_date, branch, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(unitprice * quantity) AS DECIMAL(38,2)) AS gross
+FROM accepted GROUP BY CAST(dt AS DATE), branch"""
+)
+
+STREAM_QUARANTINE_MONITOR_SQL = _q(
+    """, dated AS (
+  SELECT try_strptime(regexp_extract(load_file, '^pos/([0-9]{8})/', 1), '%Y%m%d')::DATE AS file_date, reason
+  FROM reasoned_feed
+), per_day AS (
+  SELECT file_date, count(*) AS lines,
+         count(*) FILTER (WHERE reason = 'null_value') AS null_value,
+         count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp
+  FROM dated GROUP BY file_date
+)
+SELECT file_date, 'null_value' AS reason, lines, null_value AS quarantined FROM per_day WHERE null_value > 0
+UNION ALL
+SELECT file_date, 'bad_timestamp', lines, bad_timestamp FROM per_day WHERE bad_timestamp > 0"""
+)
