@@ -16,6 +16,7 @@ from ledgerloom.functions.dates import month_key
 
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import checks
+from ledgerloom.plans import incremental
 from ledgerloom.plans import loads
 from ledgerloom.plans import maintenance
 from ledgerloom.plans import normalized as nds
@@ -541,3 +542,13 @@ def stream_quarantine_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     counters = ingest.latest_totals(spark, f"{root}/counters", ["file_date"])
     return ingest.quarantine_monitor_view(counters)
+
+
+def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store day by day (in two runs, resuming), then list every stored key."""
+    store = incremental.IncrementalStore(spark, work_path(spark, "incremental"))
+    feed, deliveries = sales_feed(spark, data_dir), feed_files(spark, data_dir)
+    pending = incremental.pending_days(store, deliveries)
+    incremental.run_incremental(store, feed, deliveries, max_days=len(pending) // 2)
+    incremental.run_incremental(store, feed, deliveries)
+    return incremental.stored_keys(store)

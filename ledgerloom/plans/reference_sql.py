@@ -14,8 +14,8 @@ DECIMAL_TEXT = r"-?[0-9]+(\.[0-9]+)?"
 
 # Shared chain: typing, screening, the normalized store, calendar, dimensions
 # and tagged orders.  Every query below appends its own final SELECT.
-WAREHOUSE_CTES = r"""
-WITH typed AS (
+FEED_CHAIN = r"""
+typed AS (
   SELECT load_file, line_no,
     NULLIF(invoice_id, '') AS invoice,
     NULLIF(branch, '') AS branch,
@@ -61,7 +61,24 @@ accepted AS (
   SELECT load_file, line_no, invoice, branch, city, customertype, gender, productline,
          unitprice, quantity, tax, paymenttype, rating, dt
   FROM reasoned_feed WHERE reason IS NULL
-),
+)
+"""
+
+
+def feed_chain(source: str = "sales_feed", carry: str = "") -> str:
+    """CTEs typed, screened, reasoned_feed and accepted over ``source``.
+
+    ``carry`` is a comma-led list of extra source columns kept throughout.
+    """
+    return FEED_CHAIN.replace("FROM sales_feed", f"FROM {source}").replace(
+        "SELECT load_file, line_no,", f"SELECT load_file, line_no{carry},", 1
+    ).replace(
+        "unitprice, quantity, tax, paymenttype, rating, dt\n  FROM reasoned_feed",
+        f"unitprice, quantity, tax, paymenttype, rating, dt{carry}\n  FROM reasoned_feed",
+    )
+
+
+WAREHOUSE_CTES = "WITH " + feed_chain() + r""",
 city AS (
   SELECT CAST(row_number() OVER (ORDER BY city) - 1 AS BIGINT) AS city_id, city
   FROM (SELECT DISTINCT city FROM accepted)
@@ -679,3 +696,47 @@ SELECT file_date, 'null_value' AS reason, lines, null_value AS quarantined FROM
 UNION ALL
 SELECT file_date, 'bad_timestamp', lines, bad_timestamp FROM per_day WHERE bad_timestamp > 0"""
 )
+
+
+# ---------------------------------------------------------------- incremental load
+
+DAILY_INCREMENTAL_LOAD_SQL = (
+    """WITH lines AS (SELECT DISTINCT ON (load_file, line_no) * FROM sales_feed),
+batch AS (
+  SELECT l.*, CAST(f.delivered_at AS DATE) AS batch_day
+  FROM lines l JOIN feed_files f USING (load_file) WHERE f.delivered_at IS NOT NULL
+),
+"""
+    + feed_chain("batch", ", batch_day")
+    + """,
+firsts AS (
+  SELECT 'city' AS table_name, city AS natural_key, min(batch_day) AS first_day,
+         row_number() OVER (PARTITION BY 'city' ORDER BY min(batch_day), city) AS r
+  FROM accepted GROUP BY city
+  UNION ALL
+  SELECT 'gender', gender, min(batch_day), row_number() OVER (ORDER BY min(batch_day), gender)
+  FROM accepted GROUP BY gender
+  UNION ALL
+  SELECT 'customertype', customertype, min(batch_day), row_number() OVER (ORDER BY min(batch_day), customertype)
+  FROM accepted GROUP BY customertype
+  UNION ALL
+  SELECT 'productline', productline, min(batch_day), row_number() OVER (ORDER BY min(batch_day), productline)
+  FROM accepted GROUP BY productline
+  UNION ALL
+  SELECT 'paymenttype', paymenttype, min(batch_day), row_number() OVER (ORDER BY min(batch_day), paymenttype)
+  FROM accepted GROUP BY paymenttype
+  UNION ALL
+  SELECT 'branch', branch || '|' || city, min(batch_day),
+         row_number() OVER (ORDER BY min(batch_day), branch, city)
+  FROM accepted GROUP BY branch, city
+  UNION ALL
+  SELECT 'product', productline || '|' || CAST(unitprice AS VARCHAR), min(batch_day),
+         row_number() OVER (ORDER BY min(batch_day), productline, unitprice)
+  FROM accepted GROUP BY productline, unitprice
+  UNION ALL
+  SELECT 'customer', customertype || '|' || gender || '|' || CAST(rating AS VARCHAR), min(batch_day),
+         row_number() OVER (ORDER BY min(batch_day), customertype, gender, rating)
+  FROM accepted GROUP BY customertype, gender, rating
+)
+SELECT table_name, natural_key, CAST(r - 1 AS BIGINT) AS id, first_day FROM firsts"""
+)
