@@ -16,6 +16,7 @@ from ledgerloom.functions.dates import month_key
 
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import checks
+from ledgerloom.plans import forecast
 from ledgerloom.plans import incremental
 from ledgerloom.plans import loads
 from ledgerloom.plans import maintenance
@@ -552,3 +553,8 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.run_incremental(store, feed, deliveries, max_days=len(pending) // 2)
     incremental.run_incremental(store, feed, deliveries)
     return incremental.stored_keys(store)
+
+
+def branch_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of each branch forecast for four weeks after the loaded quarter."""
+    return forecast.forecast(_star(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END)
