@@ -159,9 +159,10 @@ def star_dimensions(spark: SparkSession, data_dir: str, store=None) -> star.Star
 
 
 def tagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with keys, measures, labels and reject reasons (no order id needed)."""
     store = normalized_store(spark, data_dir)
     dims = star_dimensions(spark, data_dir, store)
-    return star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    return star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF)
 
 
 def _dims_only(spark: SparkSession, data_dir: str) -> star.StarDimensions:
@@ -267,7 +268,7 @@ def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     store = normalized_store(spark, data_dir)
     dims = star_dimensions(spark, data_dir, store)
-    fact = star.fact_order(star.tag_orders(store.order, dims, star.DEFAULT_AS_OF))
+    fact = star.fact_order(star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF))
     return reports.top_products_by_line(fact, dims.product)
 
 
@@ -290,7 +291,7 @@ def price_points_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     store = normalized_store(spark, data_dir)
     dims = star_dimensions(spark, data_dir, store)
-    tagged = star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    tagged = star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF)
     return reports.reject_rate_by_branch(tagged, store.branch)
 
 
@@ -298,7 +299,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = stored_screened_feed(spark, data_dir)
     store = nds.build_normalized_store(nds.accepted_sales(screened))
     dims = star_dimensions(spark, data_dir, store)
-    tagged = star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    tagged = star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF)
     return reports.reject_reason_counts(
         {
             "quarantine": nds.quarantined_rows(screened),
@@ -313,12 +314,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = stored_screened_feed(spark, data_dir)
     store = nds.build_normalized_store(nds.accepted_sales(screened))
     dims = star_dimensions(spark, data_dir, store)
-    tagged = star.tag_orders(store.order, dims, star.DEFAULT_AS_OF)
+    tagged = star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF)
     return reports.load_reconciliation(
         {
             "feed_rows": screened,
             "quarantined": nds.quarantined_rows(screened),
-            "orders": store.order,
+            "orders": store.order_rows,
             "facts": star.fact_order(tagged),
             "rejected_orders": star.rejected_order(tagged),
         }

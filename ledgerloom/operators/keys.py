@@ -9,9 +9,10 @@ Two strategies, chosen by a proven row count:
   result may be recomputed freely.
 * **Unbounded tables** (orders, or any table over the bound): the rows are
   range-partitioned on the ranking columns, sorted inside each partition and
-  checkpointed to the shared folder (range bounds are sampled, so the layout
-  must be fixed before it is counted).  Each row's id is its partition's
-  running offset plus its position in the partition.  Every task handles
+  written, with their partition id and position, as a table in the shared
+  checkpoint folder (range bounds are sampled, so the layout must be fixed
+  before it is counted).  Each row's id is its partition's running offset
+  plus its position in the partition.  Every task handles
   one slice of the key range and only one number per partition reaches the
   driver.
 """
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.sources.tables import materialize
 
 # Largest table that is numbered inside one task.
 SINGLE_TASK_ROWS = 1_000_000
@@ -77,22 +78,25 @@ def _ranged_ids(
     start: int | Column,
 ) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_dir(spark)
     columns = df.columns
     source = df
     if split_ties:
         source = df.withColumn(_TAG, F.monotonically_increasing_id())
         order = [*order, F.col(_TAG)]
-    ranged = source.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = ranged.checkpoint(eager=True)
-
     part = F.spark_partition_id()
-    positioned = stored.select(
-        "*",
-        part.alias(_PART),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_POS),
+    # Partition id and position are taken in the same stage as the sort and
+    # stored with the rows, so the numbering survives any re-execution.
+    ranged = (
+        source.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(
+            *[F.col(c) for c in columns],
+            part.alias(_PART),
+            (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_POS),
+        )
     )
-    counts = stored.groupBy(part.alias(_PART)).count().orderBy(_PART).collect()
+    stored = materialize(ranged, "ranked")
+    counts = stored.groupBy(_PART).count().orderBy(_PART).collect()
     offsets = []
     running = 0
     for row in counts:
@@ -100,7 +104,7 @@ def _ranged_ids(
         running += int(row["count"])
     offset_df = spark.createDataFrame(offsets, f"{_PART} int, {_OFFSET} long")
     # One row per partition: its size is bounded by the partition count.
-    return positioned.join(F.broadcast(offset_df), _PART).select(
+    return stored.join(F.broadcast(offset_df), _PART).select(
         (_start_column(start) + F.col(_OFFSET) + F.col(_POS)).alias(id_col),
         *[F.col(c) for c in columns],
     )

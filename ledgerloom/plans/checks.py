@@ -121,19 +121,25 @@ def distinct_landed_lines(raw: DataFrame) -> DataFrame:
 def duplicate_feed_lines(raw: DataFrame) -> DataFrame:
     """Lines whose 17 export fields repeat a line with a smaller line_no in the same file.
 
-    The smallest line_no of each (file, fields) group is found by a grouped
-    aggregation and joined back with null-safe equality; no window has to
-    hold a whole group.
+    Groups are shuffled on (file, 64-bit digest of the fields) instead of the
+    17 texts; the join back still compares every field exactly (NULLs equal),
+    so a digest collision can never merge different lines.  The smallest
+    line_no of each group comes from a grouped aggregation, not a window, so
+    no task has to hold a whole group.
     """
-    lines = distinct_landed_lines(raw)
-    keys = ["load_file", *EXPORT_FIELDS]
-    first = lines.groupBy(*keys).agg(F.min("line_no").alias("first_line_no"))
+    digest = F.xxhash64(
+        *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in EXPORT_FIELDS],
+        *[F.col(c).isNull() for c in EXPORT_FIELDS],
+    )
+    lines = distinct_landed_lines(raw).withColumn("_digest", digest)
+    first = lines.groupBy("load_file", "_digest", *EXPORT_FIELDS).agg(
+        F.min("line_no").alias("first_line_no")
+    )
     left = lines.alias("l")
     right = first.alias("f")
-    cond = None
-    for k in keys:
-        term = F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}"))
-        cond = term if cond is None else cond & term
+    cond = (F.col("l.load_file") == F.col("f.load_file")) & (F.col("l._digest") == F.col("f._digest"))
+    for k in EXPORT_FIELDS:
+        cond = cond & F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}"))
     return (
         left.join(right, cond, "inner")
         .where(F.col("l.line_no") > F.col("f.first_line_no"))

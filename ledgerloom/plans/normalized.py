@@ -185,6 +185,7 @@ class NormalizedStore:
 
     @property
     def order(self) -> DataFrame:
+        """The order table with its global ``order_id`` numbering."""
         if self._order is None:
             self._order = order_table(
                 self.accepted,
@@ -196,6 +197,22 @@ class NormalizedStore:
             )
         return self._order
 
+    @property
+    def order_rows(self) -> DataFrame:
+        """Orders with their foreign keys but without ``order_id``.
+
+        The star schema never outputs the order id, so the fact and every
+        report read these rows and skip the global sort that numbering needs.
+        """
+        return attach_order_keys(
+            self.accepted.select(*ORDER_RANK_COLUMNS),
+            self.branch_natural,
+            self.customer_natural,
+            self.product_natural,
+            self.paymenttype,
+            self.sizes,
+        ).select(*[c for c in NDS_COLUMNS["order"] if c != "order_id"])
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -218,15 +235,28 @@ def order_table(
     flood of copies never lands in one task.  The four parents are attached
     by broadcast when their proven size allows, otherwise by shuffle join.
     """
-    sizes = sizes or {}
     numbered = assign_dense_ids(
         accepted.select(*ORDER_RANK_COLUMNS),
         "order_id",
         ORDER_RANK_COLUMNS,
         split_ties=True,
     )
+    joined = attach_order_keys(numbered, branch, customer, product, paymenttype, sizes)
+    return joined.select(*NDS_COLUMNS["order"])
+
+
+def attach_order_keys(
+    rows: DataFrame,
+    branch: DataFrame,
+    customer: DataFrame,
+    product: DataFrame,
+    paymenttype: DataFrame,
+    sizes: dict[str, int | None] | None = None,
+) -> DataFrame:
+    """Replace an order's natural keys by the ids of its four parents."""
+    sizes = sizes or {}
     joined = lookup_key(
-        numbered,
+        rows,
         branch.select("branch_id", "branch", "city"),
         ["branch", "city"],
         rows=sizes.get("branch"),
@@ -243,8 +273,7 @@ def order_table(
         ["productline", "unitprice"],
         rows=sizes.get("product"),
     )
-    joined = lookup_key(joined, paymenttype, ["paymenttype"], rows=sizes.get("paymenttype"))
-    return joined.select(*NDS_COLUMNS["order"])
+    return lookup_key(joined, paymenttype, ["paymenttype"], rows=sizes.get("paymenttype"))
 
 
 def build_normalized_store(accepted: DataFrame) -> NormalizedStore:
