@@ -278,7 +278,8 @@ def attach_order_keys(
 
 def build_normalized_store(accepted: DataFrame) -> NormalizedStore:
     """Compute and store the value domains, then key every table of the store."""
-    domains = materialize(value_domains(accepted), "value-domains")
+    # One folder per domain: each keyed table reads only its own values.
+    domains = materialize(value_domains(accepted), "value-domains", partition_by=["domain"])
     return NormalizedStore(accepted, domains, domain_sizes(domains))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.session import work_path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where several later steps read the same expensive result: the
@@ -16,8 +16,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None) -> None:
