@@ -149,12 +149,10 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_dimensions(spark: SparkSession, data_dir: str, store=None) -> star.StarDimensions:
+    """Dimensions of the feed's normalized store (dense ids: no ranking needed)."""
     store = store or normalized_store(spark, data_dir)
-    return star.build_dimensions(
-        store.tables(),
-        build_calendar(spark, data_dir),
-        store.sizes,
-        cal.calendar_days(cal.DEFAULT_START, cal.DEFAULT_END),
+    return star.dense_dimensions(
+        store, build_calendar(spark, data_dir), cal.calendar_days(cal.DEFAULT_START, cal.DEFAULT_END)
     )
 
 

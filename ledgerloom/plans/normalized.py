@@ -10,7 +10,7 @@ order, so they never depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import (
@@ -19,10 +19,11 @@ from ledgerloom.functions.parsing import (
     parse_int,
     parse_sale_time,
 )
-from ledgerloom.operators.keys import assign_dense_ids, extract_dimension
+from ledgerloom.operators.keys import assign_dense_ids
 from ledgerloom.operators.lookup import bounded_broadcast, lookup_key
 from ledgerloom.operators.quality import REASONS, any_null
 from ledgerloom.sources.tables import materialize
+from ledgerloom.schemas import LOOKUPS as LOOKUP_TABLES
 from ledgerloom.schemas import (
     ACCEPTED_COLUMNS,
     NDS_COLUMNS,
@@ -137,46 +138,108 @@ def domain_sizes(domains: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def keyed_domain(domains: DataFrame, name: str, rows: int | None) -> DataFrame:
-    """``(<name>_id, identity...)``: one domain's values ranked in identity order."""
-    identity = NDS_IDENTITY[name]
-    values = domains.where(F.col("domain") == F.lit(name)).select(*identity)
-    return assign_dense_ids(values, f"{name}_id", identity, rows=rows)
+# Lookups whose ids the entity tables carry as foreign keys.
+FOREIGN_LOOKUPS = ["city", "productline", "gender", "customertype"]
+SINGLE_DOMAIN_ROWS = 1_000_000
 
 
-def lookup_table(accepted: DataFrame, name: str) -> DataFrame:
-    """``(<name>_id, <name>)``: distinct labels of one column ranked by code point."""
-    return extract_dimension(accepted, [name], f"{name}_id").select(*NDS_COLUMNS[name])
+def _sort_keys() -> list:
+    """Per-domain ranking columns expressed as four shared sort keys.
+
+    Within one domain every other column is NULL, so ordering by
+    (s1, s2, unitprice, rating) ranks each domain by its own identity.
+    """
+    d = F.col("domain")
+    s1 = F.coalesce(
+        F.when(d == "branch", F.col("branch")),
+        F.when(d == "product", F.col("productline")),
+        F.when(d == "customer", F.col("customertype")),
+        F.col("city"),
+        F.col("gender"),
+        F.col("customertype"),
+        F.col("productline"),
+        F.col("paymenttype"),
+    )
+    s2 = F.coalesce(
+        F.when(d == "branch", F.col("city")), F.when(d == "customer", F.col("gender"))
+    )
+    return [s1.alias("_s1"), s2.alias("_s2")]
+
+
+def key_domains(domains: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Dense 0-based ``id`` of every domain value, ranked by the domain's identity.
+
+    All domains whose measured size is at most ``SINGLE_DOMAIN_ROWS`` are
+    ranked by one window partitioned by domain (one bounded task each); a
+    larger domain is numbered by the distributed range sort instead.
+    """
+    keyed = domains.select("*", *_sort_keys())
+    order = ["_s1", "_s2", "unitprice", "rating"]
+    small = [d for d in DOMAINS if sizes[d] <= SINGLE_DOMAIN_ROWS]
+    large = [d for d in DOMAINS if sizes[d] > SINGLE_DOMAIN_ROWS]
+    parts = []
+    if small:
+        w = Window.partitionBy("domain").orderBy(*order)
+        parts.append(
+            keyed.where(F.col("domain").isin(small)).withColumn(
+                "id", (F.row_number().over(w) - 1).cast("long")
+            )
+        )
+    for d in large:
+        values = keyed.where(F.col("domain") == d)
+        parts.append(assign_dense_ids(values, "id", order, split_ties=False, rows=None).select(*values.columns, "id"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.drop(*order[:2])
+
+
+def attach_foreign_ids(keyed: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Add city_id, productline_id, gender_id and customertype_id to every row."""
+    out = keyed
+    for lookup in FOREIGN_LOOKUPS:
+        ids = keyed.where(F.col("domain") == lookup).select(
+            F.col(lookup), F.col("id").alias(f"{lookup}_id")
+        )
+        out = out.join(bounded_broadcast(ids, rows=sizes[lookup]), lookup, "left")
+    return out
 
 
 class NormalizedStore:
     """The nine normalized tables built from accepted sales.
 
-    The domain table is computed once and stored; the eight keyed tables are
-    cheap, deterministic projections of it.  The order table (a global
-    numbering of every sale) is built on first use.
+    The value domains are computed in one pass, keyed and stored once with
+    their foreign-key ids, so every lookup and entity table is a pruned scan
+    of one small stored table.  Ids are dense and 0-based by construction.
+    The order table (a global numbering of every sale) is built on first use.
     """
 
-    def __init__(self, accepted: DataFrame, domains: DataFrame, sizes: dict[str, int]):
+    dense_ids = True
+
+    def __init__(self, accepted: DataFrame, keyed: DataFrame, sizes: dict[str, int]):
         self.accepted = accepted
-        self.domains = domains
+        self.keyed = keyed
         self.sizes = dict(sizes)
         self.sizes.setdefault("order", None)
-        natural = {d: keyed_domain(domains, d, sizes[d]) for d in DOMAINS}
-        self.city = natural["city"]
-        self.gender = natural["gender"]
-        self.customertype = natural["customertype"]
-        self.productline = natural["productline"]
-        self.paymenttype = natural["paymenttype"]
-        self.branch_natural = lookup_key(
-            natural["branch"], self.city, ["city"], rows=sizes["city"]
+
+        def domain(name: str) -> DataFrame:
+            return keyed.where(F.col("domain") == F.lit(name))
+
+        for name in LOOKUP_TABLES:
+            setattr(self, name, domain(name).select(F.col("id").alias(f"{name}_id"), name))
+        self.branch_natural = domain("branch").select(
+            F.col("id").alias("branch_id"), "branch", "city", "city_id"
         )
-        self.product_natural = lookup_key(
-            natural["product"], self.productline, ["productline"], rows=sizes["productline"]
+        self.product_natural = domain("product").select(
+            F.col("id").alias("product_id"), "productline", "unitprice", "productline_id"
         )
-        customer = lookup_key(natural["customer"], self.gender, ["gender"], rows=sizes["gender"])
-        self.customer_natural = lookup_key(
-            customer, self.customertype, ["customertype"], rows=sizes["customertype"]
+        self.customer_natural = domain("customer").select(
+            F.col("id").alias("customer_id"),
+            "customertype",
+            "gender",
+            "rating",
+            "gender_id",
+            "customertype_id",
         )
         self.branch = self.branch_natural.select(*NDS_COLUMNS["branch"])
         self.product = self.product_natural.select(*NDS_COLUMNS["product"])
@@ -277,10 +340,13 @@ def attach_order_keys(
 
 
 def build_normalized_store(accepted: DataFrame) -> NormalizedStore:
-    """Compute and store the value domains, then key every table of the store."""
-    # One folder per domain: each keyed table reads only its own values.
+    """Compute the value domains, key them and store them once with their foreign keys."""
     domains = materialize(value_domains(accepted), "value-domains", partition_by=["domain"])
-    return NormalizedStore(accepted, domains, domain_sizes(domains))
+    sizes = domain_sizes(domains)
+    keyed = attach_foreign_ids(key_domains(domains, sizes), sizes)
+    # One folder per domain: each table reads only its own values.
+    stored = materialize(keyed, "keyed-domains", partition_by=["domain"])
+    return NormalizedStore(accepted, stored, sizes)
 
 
 def denormalize(store_tables: dict[str, DataFrame], sizes: dict | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import month_key
+from ledgerloom.operators.lookup import bounded_broadcast
 
 MONEY_SUM = T.DecimalType(30, 4)
 PRICE_SUM = T.DecimalType(30, 2)
@@ -172,7 +173,7 @@ def top_products_by_line(fact: DataFrame, dim_product: DataFrame, top: int = 10)
     products = dim_product.select(
         F.col("id").alias("product_key"), "productline", "unitprice"
     )
-    ranked = revenue.join(products, "product_key").withColumn(
+    ranked = revenue.join(bounded_broadcast(products), "product_key").withColumn(
         "product_rank",
         F.row_number().over(
             Window.partitionBy("productline").orderBy(F.col("revenue").desc(), F.col("product_key"))

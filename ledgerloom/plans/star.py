@@ -136,6 +136,45 @@ def build_dimensions(
     )
 
 
+def dense_dimensions(store, calendar: DataFrame, calendar_rows: int | None = None) -> StarDimensions:
+    """Dimensions of a store whose ids are dense, 0-based and carry their labels.
+
+    The dense rank of a dense 0-based id is the id itself, so the dimension
+    id equals the normalized id; labels come with the entity rows, so no
+    ranking window or lookup join is needed.
+    """
+    rating = F.col("rating")
+    customers = store.customer_natural.select(
+        F.col("customer_id").alias("id"),
+        "customer_id",
+        "gender",
+        "customertype",
+        "rating",
+        reasons([(RATING_RANGE, ~rating.between(F.lit(1), F.lit(10)))]).alias(REASONS),
+    )
+    products = store.product_natural.select(
+        F.col("product_id").alias("id"),
+        "product_id",
+        "productline",
+        "unitprice",
+        reasons([(NONPOSITIVE_PRICE, F.col("unitprice") <= 0)]).alias(REASONS),
+    )
+    known = dict(store.sizes)
+    known["calendar"] = calendar_rows
+    return StarDimensions(
+        branch=store.branch_natural.select(F.col("branch_id").alias("id"), "branch_id", "branch", "city"),
+        customer=dim_customer(customers),
+        product=dim_product(products),
+        paymenttype=store.paymenttype.select(
+            F.col("paymenttype_id").alias("id"), "paymenttype_id", "paymenttype"
+        ),
+        calendar=calendar,
+        customer_profiles=customers,
+        product_profiles=products,
+        sizes=known,
+    )
+
+
 def _attach(
     df: DataFrame,
     dim: DataFrame,
