@@ -9,6 +9,8 @@ and returns a DataFrame.  They wire the readers to the table builders in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +43,17 @@ from ledgerloom.streaming import ingest
 
 
 def sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed lines, bound by position to the declared 19 text fields."""
     return read_sales_feed(spark, table_path(data_dir, "sales_feed"))
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery log: one row per landed export file delivery."""
     return read_feed_files(spark, table_path(data_dir, "feed_files"))
 
 
 def holiday_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept list of public holidays (yyyyMMdd keys)."""
     return read_holiday_list(spark, table_path(data_dir, "holiday_list"))
 
 
@@ -101,34 +106,42 @@ def nds_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nds_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct gender labels with dense ids in code-point order."""
     return _lookup_store(spark, data_dir).gender
 
 
 def nds_customertype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer types with dense ids in code-point order."""
     return _lookup_store(spark, data_dir).customertype
 
 
 def nds_productline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct product lines with dense ids in code-point order."""
     return _lookup_store(spark, data_dir).productline
 
 
 def nds_paymenttype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct payment methods with dense ids in code-point order."""
     return _lookup_store(spark, data_dir).paymenttype
 
 
 def nds_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (branch, city) pairs with dense ids and the city's id."""
     return _lookup_store(spark, data_dir).branch
 
 
 def nds_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (product line, unit price) pairs with dense ids and the line's id."""
     return _lookup_store(spark, data_dir).product
 
 
 def nds_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (type, gender, rating) profiles with dense ids and lookup ids."""
     return _lookup_store(spark, data_dir).customer
 
 
 def nds_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numbered row per accepted sale with its four foreign keys."""
     return normalized_store(spark, data_dir).order
 
 
@@ -168,26 +181,32 @@ def _dims_only(spark: SparkSession, data_dir: str) -> star.StarDimensions:
 
 
 def dim_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch dimension: each branch with its city name."""
     return _dims_only(spark, data_dir).branch
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: profiles with labels whose rating lies from 1 to 10."""
     return _dims_only(spark, data_dir).customer
 
 
 def rejected_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles whose rating lies outside 1 to 10, with the reason."""
     return star.rejected_customer(_dims_only(spark, data_dir).customer_profiles)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: products with a positive unit price and their line."""
     return _dims_only(spark, data_dir).product
 
 
 def rejected_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products priced zero or below, with the reason."""
     return star.rejected_product(_dims_only(spark, data_dir).product_profiles)
 
 
 def dim_paymenttype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment-type dimension."""
     return _dims_only(spark, data_dir).paymenttype
 
 
@@ -197,10 +216,12 @@ def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that break a sale rule or miss a dimension, with every reason."""
     return star.rejected_order(tagged_orders(spark, data_dir))
 
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with branch, customer, product, payment and calendar labels."""
     return star.sales_star_view(tagged_orders(spark, data_dir))
 
 
@@ -212,58 +233,72 @@ def _star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue by ISO weekday and hour of day."""
     return reports.hourly_sales_profile(_star(spark, data_dir))
 
 
 def product_line_share_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line's share of its branch's revenue."""
     return reports.product_line_share_by_branch(_star(spark, data_dir))
 
 
 def sales_rollup_city_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per branch, per city and in total, in one result."""
     return reports.sales_rollup_city_branch(_star(spark, data_dir))
 
 
 def rating_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average, lowest and highest visit rating per branch."""
     return reports.rating_by_branch(_star(spark, data_dir))
 
 
 def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct receipts per month and branch."""
     return reports.approx_distinct_invoices(_star(spark, data_dir))
 
 
 def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line total per branch."""
     return reports.approx_line_total_quantiles(_star(spark, data_dir))
 
 
 def approx_heavy_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches holding at least 5% of all fact lines, with their line counts."""
     return reports.approx_heavy_branches(_star(spark, data_dir))
 
 
 def daily_sales_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and money per branch and day."""
     return reports.daily_sales_by_branch(_star(spark, data_dir))
 
 
 def monthly_sales_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and units per product line."""
     return reports.monthly_sales_by_product_line(_star(spark, data_dir))
 
 
 def weekly_sales_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts, lines and revenue per ISO week."""
     return reports.weekly_sales_iso(_star(spark, data_dir))
 
 
 def payment_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per payment type and its share of the city's revenue."""
     return reports.payment_mix_by_city(_star(spark, data_dir))
 
 
 def customer_segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts, lines, revenue and average line value per customer segment."""
     return reports.customer_segment_spend(_star(spark, data_dir))
 
 
 def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts rebuilt from fact lines: lines, units, amounts, first time, branches."""
     return reports.invoice_baskets(_star(spark, data_dir))
 
 
 def top_products_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling price points of each product line."""
     store = normalized_store(spark, data_dir)
     dims = star_dimensions(spark, data_dir, store)
     fact = star.fact_order(star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF))
@@ -271,22 +306,27 @@ def top_products_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_vs_workday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily revenue on holidays, work days and weekends."""
     return reports.holiday_vs_workday_sales(build_calendar(spark, data_dir), _star(spark, data_dir))
 
 
 def branch_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue of each branch over the quarter, day by day."""
     return reports.branch_running_totals(daily_sales_by_branch(spark, data_dir))
 
 
 def branch_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches ranked by revenue within each month."""
     return reports.branch_monthly_rank(_star(spark, data_dir))
 
 
 def price_points_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of price points and price range of each product line."""
     return reports.price_points_by_line(dim_product(spark, data_dir))
 
 
 def reject_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each branch's orders that the star load rejects."""
     store = normalized_store(spark, data_dir)
     dims = star_dimensions(spark, data_dir, store)
     tagged = star.tag_orders(store.order_rows, dims, star.DEFAULT_AS_OF)
@@ -294,6 +334,7 @@ def reject_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside per stage and reason."""
     screened = stored_screened_feed(spark, data_dir)
     store = nds.build_normalized_store(nds.accepted_sales(screened))
     dims = star_dimensions(spark, data_dir, store)
@@ -309,6 +350,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts across the load and whether they balance."""
     screened = stored_screened_feed(spark, data_dir)
     store = nds.build_normalized_store(nds.accepted_sales(screened))
     dims = star_dimensions(spark, data_dir, store)
@@ -328,63 +370,78 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every required field missing in the typed feed, per line and field."""
     return checks.required_value_check(typed_feed(spark, data_dir))
 
 
 def repeated_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File-and-line positions landed more than once."""
     return checks.repeated_line_keys(sales_feed(spark, data_dir))
 
 
 def branch_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches that accepted sales place in more than one city."""
     return checks.branch_city_conflicts(accepted_sales(spark, data_dir))
 
 
 def orphan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines whose file has no recorded delivery."""
     return checks.orphan_feed_lines(sales_feed(spark, data_dir), feed_files(spark, data_dir))
 
 
 def feed_field_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field texts that fail their declared type, and labels over 250 characters."""
     return checks.feed_field_overflow(sales_feed(spark, data_dir))
 
 
 def feed_row_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose declared line count is missing or wrong."""
     return checks.feed_row_count_mismatch(feed_files(spark, data_dir), sales_feed(spark, data_dir))
 
 
 def duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeating an earlier line's fields within the same file."""
     return checks.duplicate_feed_lines(sales_feed(spark, data_dir))
 
 
 def distinct_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed with each file line once."""
     return checks.distinct_landed_lines(sales_feed(spark, data_dir))
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing values, distinct values and longest text per feed column."""
     return checks.feed_field_profile(sales_feed(spark, data_dir))
 
 
 def tax_rate_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted sales whose tax is not 5% of price times quantity."""
     return checks.tax_rate_deviations(accepted_sales(spark, data_dir))
 
 
 def register_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted sales whose register total differs from price x quantity + tax."""
     typed = nds.typed_feed(sales_feed(spark, data_dir), carry={"register_total_text": "total"})
     return checks.register_total_mismatches(nds.screen(typed))
 
 
 def late_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted sales landed in a later day's file, with the delay in days."""
     return checks.late_sale_lines(accepted_sales(spark, data_dir))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between business day and delivery, and repeated deliveries."""
     return checks.delivery_lateness(feed_files(spark, data_dir))
 
 
 def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per landed file, by reason."""
     return checks.quarantine_by_file(screened_feed(spark, data_dir))
 
 
 def holiday_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday keys that are no real date, lie outside the calendar or repeat."""
     return checks.holiday_list_check(holiday_list(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END)
 
 
@@ -486,8 +543,6 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is an in-memory Derby instance inside this Spark process;
     pass a real URL to ``ledgerloom.sources.jdbc`` for a shared database.
     """
-    import uuid
-
     store = normalized_store(spark, data_dir)
     url = f"jdbc:derby:memory:ledgerloom_{uuid.uuid4().hex};create=true"
     props = {"driver": DERBY_DRIVER}

@@ -104,7 +104,7 @@ def test_integrity_rules(spark):
 
 
 def test_calendar_fixture(spark):
-    # The holiday list of the original warehouse, including its out-of-range 2013 key.
+    # A hand-kept holiday list with one key (2013) outside the calendar range.
     holidays = spark.createDataFrame(
         [(k,) for k in [20190101, 20190104, 20190106, 20190212, 20190302, 20190304, 20190320, 20130327]],
         "holiday_key int",
