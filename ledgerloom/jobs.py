@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_key
@@ -71,6 +71,13 @@ def stored_screened_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(screened_feed(spark, data_dir), "screened-feed")
 
 
+def observed_screened_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The stored screened feed and its quarantined-row count, taken in the same pass."""
+    observation = Observation("quarantine")
+    stored = materialize(nds.count_quarantined(screened_feed(spark, data_dir), observation), "screened-feed")
+    return stored, int(observation.get["quarantined"])
+
+
 # ---------------------------------------------------------------- job 1: feed -> NDS
 
 
@@ -456,7 +463,8 @@ def load_nds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 1 into a fresh catalog; rows written per table (quarantine first)."""
     catalog = _catalog(spark, "warehouse")
     run_id = catalog.new_run()
-    counts = loads.load_nds(catalog, run_id, stored_screened_feed(spark, data_dir))
+    screened, quarantined = observed_screened_feed(spark, data_dir)
+    counts = loads.load_nds(catalog, run_id, screened, quarantined)
     catalog.publish(run_id, {k: v for k, v in counts.items() if k != loads.QUARANTINE or v > 0})
     return loads.counts_frame(spark, counts)
 
@@ -484,8 +492,9 @@ def load_dds(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layers, job 1, calendar and job 2 in one published run; rows per table."""
     catalog = _catalog(spark, "warehouse")
+    screened, quarantined = observed_screened_feed(spark, data_dir)
     counts = loads.full_warehouse_rebuild(
-        spark, catalog, stored_screened_feed(spark, data_dir), holiday_list(spark, data_dir)
+        spark, catalog, screened, holiday_list(spark, data_dir), quarantined=quarantined
     )
     return loads.counts_frame(spark, counts)
 

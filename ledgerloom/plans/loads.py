@@ -70,18 +70,22 @@ def _refuse_if_any(violations: DataFrame, job: str) -> None:
         raise LoadRefused(f"{job} refused before writing: {listed}")
 
 
-def load_nds(catalog: TableCatalog, run_id: str, screened: DataFrame) -> dict[str, int]:
-    """Job 1 into ``run_id``: quarantine (only when rows exist) and the nine tables."""
+def load_nds(
+    catalog: TableCatalog, run_id: str, screened: DataFrame, quarantined: int | None = None
+) -> dict[str, int]:
+    """Job 1 into ``run_id``: quarantine (only when rows exist) and the nine tables.
+
+    ``quarantined`` is the quarantined-row count when it was already observed
+    while the screened feed was stored; otherwise the feed is probed for one.
+    """
     accepted = nds.accepted_sales(screened)
     store = nds.build_normalized_store(accepted)
     _refuse_if_any(nds_violations(store, accepted), "load_nds")
 
     counts: dict[str, int] = {}
-    quarantined = nds.quarantined_rows(screened)
-    if quarantined.limit(1).count() > 0:
-        counts[QUARANTINE] = catalog.write(run_id, QUARANTINE, quarantined)
-    else:
-        counts[QUARANTINE] = 0
+    rows = nds.quarantined_rows(screened)
+    any_rows = quarantined > 0 if quarantined is not None else rows.limit(1).count() > 0
+    counts[QUARANTINE] = catalog.write(run_id, QUARANTINE, rows) if any_rows else 0
     for name in NDS_WRITE_ORDER:
         counts[f"nds.{name}"] = catalog.write(run_id, f"nds.{name}", store.table(name))
     return counts
@@ -147,6 +151,7 @@ def full_warehouse_rebuild(
     screened: DataFrame,
     holidays: DataFrame,
     *,
+    quarantined: int | None = None,
     start=cal.DEFAULT_START,
     end=cal.DEFAULT_END,
     as_of=star.DEFAULT_AS_OF,
@@ -154,7 +159,7 @@ def full_warehouse_rebuild(
     """Layers, job 1, calendar, job 2; publish the run only when all succeed."""
     create_warehouse_layers(catalog)
     run_id = catalog.new_run()
-    counts = load_nds(catalog, run_id, screened)
+    counts = load_nds(catalog, run_id, screened, quarantined)
     calendar = cal.build_calendar(spark, start, end, holidays)
     counts["dds.dim_calendar"] = catalog.write(run_id, "dds.dim_calendar", calendar)
     stored_calendar = catalog.run_table(run_id, "dds.dim_calendar")

@@ -81,6 +81,17 @@ def screen(typed: DataFrame) -> DataFrame:
     return typed.select("*", dt.alias("dt"), reason.alias("_reason"))
 
 
+def count_quarantined(screened: DataFrame, observation) -> DataFrame:
+    """``screened`` reporting its quarantined-row count to ``observation``.
+
+    The count is gathered while the rows flow through whatever action runs
+    next (typically storing the screened feed), so no extra scan is needed.
+    """
+    return screened.observe(
+        observation, F.count_if(F.col("_reason").isNotNull()).alias("quarantined")
+    )
+
+
 def quarantined_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("_reason").isNotNull()).select(
         *TYPED_COLUMNS, F.array(F.col("_reason")).alias(REASONS)
