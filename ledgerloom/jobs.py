@@ -621,3 +621,8 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue of each branch forecast for four weeks after the loaded quarter."""
     return forecast.forecast(_star(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END)
+
+
+def quarantine_trend_by_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined share of each register's lines per ISO week of the file day."""
+    return checks.quarantine_trend_by_register(screened_feed(spark, data_dir))

@@ -253,3 +253,24 @@ def holiday_list_check(holidays: DataFrame, start: dt.date, end: dt.date) -> Dat
     return per_key.select("holiday_key", problem.alias("problem"), "rows").where(
         F.col("problem").isNotNull()
     )
+
+
+def quarantine_trend_by_register(screened: DataFrame) -> DataFrame:
+    """Quarantined share per register (store code in the file name) and ISO week of the file day.
+
+    Shows whether one register's export quality drifts over time; a file
+    name that does not follow ``pos/yyyyMMdd/<store>_<nn>.csv`` groups under
+    a NULL store code and week.
+    """
+    store = F.regexp_extract(F.col("load_file"), r"^pos/[0-9]{8}/(.+)_[0-9]+\.csv$", 1)
+    day = file_date(F.col("load_file"))
+    reason = F.col("_reason")
+    return (
+        screened.groupBy(
+            F.when(store != F.lit(""), store).alias("store_code"),
+            F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
+            F.weekofyear(day).cast("int").alias("iso_week"),
+        )
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(reason.isNotNull()).alias("quarantined"))
+        .withColumn("quarantined_share", F.col("quarantined").cast("double") / F.col("lines"))
+    )

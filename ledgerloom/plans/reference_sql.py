@@ -740,3 +740,15 @@ firsts AS (
 )
 SELECT table_name, natural_key, CAST(r - 1 AS BIGINT) AS id, first_day FROM firsts"""
 )
+
+QUARANTINE_TREND_BY_REGISTER_SQL = _q(
+    """, tagged_files AS (
+  SELECT NULLIF(regexp_extract(load_file, '^pos/[0-9]{8}/(.+)_[0-9]+\\.csv$', 1), '') AS store_code,
+         try_strptime(regexp_extract(load_file, '^pos/([0-9]{8})/', 1), '%Y%m%d')::DATE AS day, reason
+  FROM reasoned_feed
+)
+SELECT store_code, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(week(day) AS INTEGER) AS iso_week,
+       count(*) AS lines, count(reason) AS quarantined,
+       CAST(count(reason) AS DOUBLE) / count(*) AS quarantined_share
+FROM tagged_files GROUP BY 1, 2, 3"""
+)

@@ -46,6 +46,7 @@ CHECKS = [
     "delivery_lateness",
     "quarantine_by_file",
     "holiday_list_check",
+    "quarantine_trend_by_register",
 ]
 
 
