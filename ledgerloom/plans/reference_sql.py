@@ -15,7 +15,7 @@ DECIMAL_TEXT = r"-?[0-9]+(\.[0-9]+)?"
 # Shared chain: typing, screening, the normalized store, calendar, dimensions
 # and tagged orders.  Every query below appends its own final SELECT.
 FEED_CHAIN = r"""
-typed AS (
+typed AS MATERIALIZED (
   SELECT load_file, line_no,
     NULLIF(invoice_id, '') AS invoice,
     NULLIF(branch, '') AS branch,
@@ -36,7 +36,7 @@ typed AS (
          THEN TRY_CAST(rating AS DECIMAL(3,1)) END AS rating
   FROM sales_feed
 ),
-screened AS (
+screened AS MATERIALIZED (
   SELECT *,
     CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
           AND regexp_full_match(time, '[0-9]{2}:[0-9]{2}')
@@ -48,7 +48,7 @@ screened AS (
             CAST(substr(time, 4, 2) AS BIGINT), 0.0)) END AS dt
   FROM typed
 ),
-reasoned_feed AS (
+reasoned_feed AS MATERIALIZED (
   SELECT *,
     CASE WHEN invoice IS NULL OR branch IS NULL OR city IS NULL OR customertype IS NULL
            OR gender IS NULL OR productline IS NULL OR unitprice IS NULL OR quantity IS NULL
@@ -57,7 +57,7 @@ reasoned_feed AS (
          WHEN dt IS NULL THEN 'bad_timestamp' END AS reason
   FROM screened
 ),
-accepted AS (
+accepted AS MATERIALIZED (
   SELECT load_file, line_no, invoice, branch, city, customertype, gender, productline,
          unitprice, quantity, tax, paymenttype, rating, dt
   FROM reasoned_feed WHERE reason IS NULL
@@ -123,13 +123,13 @@ customer AS (
   SELECT c.customer_id, g.gender_id, t.customertype_id, c.rating
   FROM customer_n c JOIN gender g USING (gender) JOIN customertype t USING (customertype)
 ),
-numbered AS (
+numbered AS MATERIALIZED (
   SELECT CAST(row_number() OVER (ORDER BY invoice, dt, branch, city, customertype, gender, rating,
                                  productline, unitprice, paymenttype, quantity, tax) - 1 AS BIGINT) AS order_id,
          *
   FROM accepted
 ),
-nds_order AS (
+nds_order AS MATERIALIZED (
   SELECT o.order_id, b.branch_id, c.customer_id, p.product_id, t.paymenttype_id,
          o.invoice, o.quantity, o.tax, o.dt
   FROM numbered o
@@ -138,7 +138,7 @@ nds_order AS (
   JOIN product_n p USING (productline, unitprice)
   JOIN paymenttype t USING (paymenttype)
 ),
-calendar AS (
+calendar AS MATERIALIZED (
   SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS id,
          CAST(d AS DATE) AS date,
          strftime(d, '%Y-%m-%d') AS ansi_date,
@@ -172,7 +172,7 @@ dim_paymenttype AS (
   SELECT CAST(row_number() OVER (ORDER BY paymenttype_id) - 1 AS BIGINT) AS id, paymenttype_id, paymenttype
   FROM paymenttype
 ),
-joined_orders AS (
+joined_orders AS MATERIALIZED (
   SELECT o.*, CAST(year(o.dt) * 10000 + month(o.dt) * 100 + day(o.dt) AS INTEGER) AS date_key,
          db.id AS branch_key, db.branch, db.city,
          dc.id AS customer_key, dc.gender, dc.customertype, dc.rating,
@@ -187,13 +187,13 @@ joined_orders AS (
   LEFT JOIN dim_paymenttype dt2 USING (paymenttype_id)
   LEFT JOIN calendar cal ON cal.id = CAST(year(o.dt) * 10000 + month(o.dt) * 100 + day(o.dt) AS INTEGER)
 ),
-measured AS (
+measured AS MATERIALIZED (
   SELECT *, TRY_CAST(sp_exact AS DECIMAL(20,2)) AS salesprice,
          TRY_CAST(sp_exact + tax AS DECIMAL(20,4)) AS total,
          sp_exact + tax AS total_exact
   FROM joined_orders
 ),
-tagged AS (
+tagged AS MATERIALIZED (
   SELECT *, list_sort(list_filter([
       CASE WHEN dt > TIMESTAMP '2019-03-30 00:00:00' THEN 'future_date' END,
       CASE WHEN quantity <= 0 THEN 'nonpositive_quantity' END,
