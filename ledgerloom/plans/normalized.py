@@ -19,7 +19,7 @@ from ledgerloom.functions.parsing import (
     parse_int,
     parse_sale_time,
 )
-from ledgerloom.operators.keys import assign_dense_ids
+from ledgerloom.operators.keys import SINGLE_TASK_ROWS, assign_dense_ids
 from ledgerloom.operators.lookup import bounded_broadcast, lookup_key
 from ledgerloom.operators.quality import REASONS, any_null
 from ledgerloom.sources.tables import materialize
@@ -151,11 +151,12 @@ def domain_sizes(domains: DataFrame) -> dict[str, int]:
 
 # Lookups whose ids the entity tables carry as foreign keys.
 FOREIGN_LOOKUPS = ["city", "productline", "gender", "customertype"]
-SINGLE_DOMAIN_ROWS = 1_000_000
+# Largest domain ranked inside one task (the same bound as for any table).
+SINGLE_DOMAIN_ROWS = SINGLE_TASK_ROWS
 
 
 def _sort_keys() -> list:
-    """Per-domain ranking columns expressed as four shared sort keys.
+    """Two shared text sort keys that, followed by unitprice and rating, rank every domain.
 
     Within one domain every other column is NULL, so ordering by
     (s1, s2, unitprice, rating) ranks each domain by its own identity.
