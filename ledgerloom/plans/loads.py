@@ -17,7 +17,6 @@ from ledgerloom.operators import integrity
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import star
-from ledgerloom.plans.checks import branch_city_conflicts
 from ledgerloom.schemas import LOOKUPS, NDS_WRITE_ORDER
 from ledgerloom.sources.catalog import TableCatalog
 
@@ -43,24 +42,39 @@ def create_warehouse_layers(catalog: TableCatalog) -> dict[str, list[str]]:
 def nds_violations(store: nds.NormalizedStore, accepted: DataFrame) -> DataFrame:
     """Violations that must stop job 1 before its first write.
 
-    Everything checked here is a small domain table, except label lengths
-    of the invoice, which read one pruned column of the accepted sales.
+    All rules over the keyed tables run as three aggregations of the one
+    stored keyed-domain table: null or repeated ids and repeated labels
+    (grouped per domain), a branch seen with two cities, and labels over
+    250 characters.  Only the invoice length reads the accepted sales
+    (one pruned column).
     """
-    frames = []
-    conflicts = branch_city_conflicts(accepted).select(
-        F.lit("nds.branch").alias("table_name"), F.lit("unique").alias("rule"), F.col("branch").alias("detail")
+    keyed = store.keyed
+    table = F.concat(F.lit("nds."), F.col("domain"))
+    label = F.coalesce(*[F.col(c) for c in LOOKUPS])
+    ids = keyed.groupBy("domain", "id").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("id").isNull() | (F.col("_n") > 1)
+    ).select(table.alias("table_name"), F.lit("primary_key").alias("rule"), F.coalesce(F.col("id").cast("string"), F.lit("NULL")).alias("detail"))
+    labels = (
+        keyed.where(F.col("domain").isin(LOOKUPS))
+        .groupBy("domain", label.alias("_label"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(table.alias("table_name"), F.lit("unique").alias("rule"), F.col("_label").alias("detail"))
     )
-    frames.append(conflicts)
-    for name in LOOKUPS:
-        table = store.table(name)
-        frames.append(integrity.check_primary_key(table, [f"{name}_id"], f"nds.{name}"))
-        frames.append(integrity.check_unique(table, [name], f"nds.{name}"))
-        frames.append(integrity.check_text_length(table, [name], f"nds.{name}"))
-    for name in ["branch", "product", "customer"]:
-        frames.append(integrity.check_primary_key(store.table(name), [f"{name}_id"], f"nds.{name}"))
-    frames.append(integrity.check_text_length(store.branch_natural, ["branch"], "nds.branch"))
-    frames.append(integrity.check_text_length(accepted, ["invoice"], "nds.order"))
-    return integrity.union_all(frames)
+    branches = (
+        keyed.where(F.col("domain") == "branch")
+        .groupBy("branch")
+        .agg(F.count(F.lit(1)).alias("_cities"))
+        .where(F.col("_cities") > 1)
+        .select(F.lit("nds.branch").alias("table_name"), F.lit("unique").alias("rule"), F.col("branch").alias("detail"))
+    )
+    text = [*LOOKUPS, "branch"]
+    lengths = keyed.agg(*[F.max(F.char_length(c)).alias(c) for c in text])
+    too_long = lengths.unpivot([], text, "detail", "_len").where(F.col("_len") > 250).select(
+        F.lit("nds").alias("table_name"), F.lit("too_long").alias("rule"), "detail"
+    )
+    invoices = integrity.check_text_length(accepted, ["invoice"], "nds.order")
+    return integrity.union_all([ids, labels, branches, too_long, invoices])
 
 
 def _refuse_if_any(violations: DataFrame, job: str) -> None:

@@ -64,3 +64,14 @@ def test_failed_step_leaves_published_warehouse(spark, small_dir, scratch_dir):
         )
     after = {r["table_name"]: r["run_id"] for r in catalog.current()}
     assert before == after
+
+
+def test_label_over_250_characters_is_refused(spark, small_dir, scratch_dir):
+    raw = jobs.sales_feed(spark, small_dir)
+    # Made up for the test: one line whose product line text is 251 characters long.
+    extra = raw.where(F.col("branch").isNotNull()).limit(1).withColumn("product_line", F.lit("x" * 251))
+    screened = nds.screen(nds.typed_feed(raw.unionByName(extra)))
+    catalog = TableCatalog(spark, scratch_dir)
+    with pytest.raises(loads.LoadRefused, match="too_long"):
+        loads.load_nds(catalog, catalog.new_run(), screened)
+    assert catalog.current() == []
