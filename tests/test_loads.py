@@ -75,3 +75,23 @@ def test_label_over_250_characters_is_refused(spark, small_dir, scratch_dir):
     with pytest.raises(loads.LoadRefused, match="too_long"):
         loads.load_nds(catalog, catalog.new_run(), screened)
     assert catalog.current() == []
+
+
+def test_dimension_keys_come_from_dimension_ids(spark, small_dir):
+    """Normalized ids shifted by 1,000 still give 0-based dimension keys and the same fact."""
+    from ledgerloom.plans import calendar as cal
+    from ledgerloom.plans import star
+    from ledgerloom.schemas import NDS_COLUMNS, NDS_WRITE_ORDER
+
+    store = nds.build_normalized_store(nds.accepted_sales(jobs.stored_screened_feed(spark, small_dir)))
+    shifted = {}
+    for name in NDS_WRITE_ORDER:
+        table = store.table(name)
+        shifted[name] = table.select(
+            *[(F.col(c) + 1000).alias(c) if c.endswith("_id") else F.col(c) for c in NDS_COLUMNS[name]]
+        )
+    calendar = jobs.build_calendar(spark, small_dir)
+    days = cal.calendar_days(cal.DEFAULT_START, cal.DEFAULT_END)
+    dims = star.build_dimensions(shifted, calendar, None, days)
+    fact = star.fact_order(star.tag_orders(shifted["order"], dims, star.DEFAULT_AS_OF))
+    assert_same_rows(spark_rows(fact), duckdb_rows(small_dir, ref.FACT_ORDER_SQL))
