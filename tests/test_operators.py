@@ -124,3 +124,21 @@ def test_calendar_fixture(spark):
     assert (wide[20191230]["day"], wide[20191230]["week_number"], wide[20191230]["month"], wide[20191230]["year"]) == (1, 1, 12, 2020)
     with pytest.raises(ValueError):
         cal.build_calendar(spark, "2019-03-30", "2019-01-01", holidays)
+
+
+def test_lookup_operators(spark):
+    from ledgerloom.operators.lookup import bounded_broadcast, flatten_lookup, swap_dimension_key, within_rows
+
+    orders = spark.createDataFrame([(1, 1000), (2, 1001), (3, 1005)], "order_id long, branch_id long")
+    dim = spark.createDataFrame([(0, 1000, "A"), (1, 1001, "B")], "id long, branch_id long, branch string")
+    swapped = swap_dimension_key(orders, dim, "branch_id", "branch_key", ["branch"])
+    assert sorted(tuple(r) for r in swapped.select("order_id", "branch_key", "branch").collect()) == [
+        (1, 0, "A"),
+        (2, 1, "B"),
+        (3, None, None),
+    ]
+    lookup = spark.createDataFrame([(1000, "Alpha")], "branch_id long, city string")
+    flat = flatten_lookup(orders, lookup, "branch_id")
+    assert flat.columns == ["order_id", "city"]
+    assert within_rows(lookup, 1) and not within_rows(orders, 2)
+    assert bounded_broadcast(orders, 2, rows=3) is orders
