@@ -23,10 +23,14 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
         return file.read()
 
 
+@lru_cache(maxsize=4)
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, BytesIO(rank_file))}
+
+
 @lru_cache(maxsize=4)
 def encoding(rank_file: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, BytesIO(rank_file))}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(rank_file), special_tokens={})
 
 
 class TextEncoder(dict):
