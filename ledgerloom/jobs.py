@@ -9,6 +9,7 @@ and returns a DataFrame.  They wire the readers to the table builders in
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -465,7 +466,7 @@ def load_nds(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = catalog.new_run()
     screened, quarantined = observed_screened_feed(spark, data_dir)
     counts = loads.load_nds(catalog, run_id, screened, quarantined)
-    catalog.publish(run_id, {k: v for k, v in counts.items() if k != loads.QUARANTINE or v > 0})
+    catalog.publish(run_id, counts)
     return loads.counts_frame(spark, counts)
 
 
@@ -474,7 +475,7 @@ def load_dds(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, "warehouse")
     nds_run = catalog.new_run()
     nds_counts = loads.load_nds(catalog, nds_run, stored_screened_feed(spark, data_dir))
-    catalog.publish(nds_run, {k: v for k, v in nds_counts.items() if k != loads.QUARANTINE or v > 0})
+    catalog.publish(nds_run, nds_counts)
     calendar = build_calendar(spark, data_dir)
     run_id = catalog.new_run()
     counts = loads.load_dds(
@@ -494,7 +495,7 @@ def full_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, "warehouse")
     screened, quarantined = observed_screened_feed(spark, data_dir)
     counts = loads.full_warehouse_rebuild(
-        spark, catalog, screened, holiday_list(spark, data_dir), quarantined=quarantined
+        spark, catalog, screened, holiday_list(spark, data_dir), quarantined=quarantined, as_of=star.DEFAULT_AS_OF
     )
     return loads.counts_frame(spark, counts)
 
@@ -503,7 +504,7 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse, then run every constraint over the published tables."""
     catalog = _catalog(spark, "warehouse")
     loads.full_warehouse_rebuild(
-        spark, catalog, stored_screened_feed(spark, data_dir), holiday_list(spark, data_dir)
+        spark, catalog, stored_screened_feed(spark, data_dir), holiday_list(spark, data_dir), as_of=star.DEFAULT_AS_OF
     )
     return loads.integrity_report(catalog)
 
@@ -520,8 +521,11 @@ def delete_city_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_key_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch table after every city key c is changed to c + 1000."""
     store = _lookup_store(spark, data_dir)
-    _, branch = maintenance.cascade_city_keys(store.city, store.branch, 1000)
-    return branch
+    city, branch = maintenance.cascade_city_keys(store.city, store.branch, 1000)
+    catalog = _catalog(spark, "warehouse")
+    run_id = catalog.new_run()
+    catalog.publish(run_id, {f"nds.{name}": catalog.write(run_id, f"nds.{name}", table) for name, table in (("city", city), ("branch", branch))})
+    return catalog.read("nds.branch")
 
 
 def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,7 +576,8 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.feed_stream(spark, data_dir, "sales_feed.parquet")
+    # A pattern, since the table may be one file or a folder of part files.
+    return ingest.feed_stream(spark, f"{data_dir}/sales_feed.parque[t]")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -620,7 +625,9 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue of each branch forecast for four weeks after the loaded quarter."""
-    return forecast.forecast(_star(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END)
+    # The star takes no sales of its as-of day, so the history ends the day before.
+    last_day = (star.DEFAULT_AS_OF - dt.timedelta(days=1)).date()
+    return forecast.forecast(_star(spark, data_dir), cal.DEFAULT_START, cal.DEFAULT_END, last_day=last_day)
 
 
 def quarantine_trend_by_register(spark: SparkSession, data_dir: str) -> DataFrame:

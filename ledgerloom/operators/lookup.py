@@ -17,8 +17,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(
@@ -27,7 +27,7 @@ def bounded_broadcast(
     """``df`` with a broadcast hint when its size is proven small enough.
 
     ``rows`` is a row count already known to the caller; without it the
-    table is probed with a limited count.
+    table is counted.
     """
     small = rows <= max_rows if rows is not None else within_rows(df, max_rows)
     return F.broadcast(df) if small else df

@@ -191,11 +191,12 @@ def register_total_mismatches(screened_with_total: DataFrame) -> DataFrame:
     no join back to the landed feed is needed.
     """
     accepted = screened_with_total.where(F.col("_reason").isNull())
-    computed = (sales_price_exact(F.col("unitprice"), F.col("quantity")) + F.col("tax")).try_cast(AMOUNT)
+    exact = sales_price_exact(F.col("unitprice"), F.col("quantity")) + F.col("tax")
     register = parse_decimal(F.col("register_total_text"), 20, 4)
-    return accepted.select(
-        "load_file", "line_no", register.alias("register_total"), computed.alias("computed")
-    ).where(F.col("register_total").isNull() | (F.col("register_total") != F.col("computed")))
+    # The exact amount is compared: one too large for the output still differs.
+    return accepted.where(register.isNull() | (register != exact)).select(
+        "load_file", "line_no", register.alias("register_total"), exact.try_cast(AMOUNT).alias("computed")
+    )
 
 
 def late_sale_lines(accepted: DataFrame) -> DataFrame:

@@ -57,9 +57,13 @@ def forecast(
     start: dt.date,
     end: dt.date,
     horizon: int = HORIZON_DAYS,
+    last_day: dt.date | None = None,
 ) -> DataFrame:
-    """Forecast revenue of each branch for the ``horizon`` days after ``end``."""
-    history = daily_history(star, start, end)
+    """Forecast revenue of each branch for the ``horizon`` days after ``end``.
+
+    ``last_day`` is the last day with complete sales, by default ``end``.
+    """
+    history = daily_history(star, start, last_day or end)
     trend, levels = fit(history)
     first = end + dt.timedelta(days=1)
     last = end + dt.timedelta(days=horizon)

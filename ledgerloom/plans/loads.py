@@ -19,6 +19,7 @@ from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import star
 from ledgerloom.schemas import LOOKUPS, NDS_WRITE_ORDER
 from ledgerloom.sources.catalog import TableCatalog
+from ledgerloom.sources.tables import materialize
 
 QUARANTINE = "quarantine"
 
@@ -87,10 +88,11 @@ def _refuse_if_any(violations: DataFrame, job: str) -> None:
 def load_nds(
     catalog: TableCatalog, run_id: str, screened: DataFrame, quarantined: int | None = None
 ) -> dict[str, int]:
-    """Job 1 into ``run_id``: quarantine (only when rows exist) and the nine tables.
+    """Job 1 into ``run_id``: quarantine and the nine tables.
 
-    ``quarantined`` is the quarantined-row count when it was already observed
-    while the screened feed was stored; otherwise the feed is probed for one.
+    The quarantine is written even when empty, so it replaces that of an earlier
+    load.  ``quarantined`` is its row count when it was already observed while the
+    screened feed was stored; 0 saves reading the feed for it.
     """
     accepted = nds.accepted_sales(screened)
     store = nds.build_normalized_store(accepted)
@@ -98,8 +100,7 @@ def load_nds(
 
     counts: dict[str, int] = {}
     rows = nds.quarantined_rows(screened)
-    any_rows = quarantined > 0 if quarantined is not None else rows.limit(1).count() > 0
-    counts[QUARANTINE] = catalog.write(run_id, QUARANTINE, rows) if any_rows else 0
+    counts[QUARANTINE] = catalog.write(run_id, QUARANTINE, rows.limit(0) if quarantined == 0 else rows)
     for name in NDS_WRITE_ORDER:
         counts[f"nds.{name}"] = catalog.write(run_id, f"nds.{name}", store.table(name))
     return counts
@@ -118,12 +119,13 @@ def load_dds(
     tables: dict[str, DataFrame],
     calendar: DataFrame,
     calendar_rows: int,
-    as_of=star.DEFAULT_AS_OF,
+    as_of=None,
 ) -> dict[str, int]:
     """Job 2 into ``run_id``: dimensions, then the fact, then the reject tables."""
     sizes = {name: tables[name].count() for name in NDS_WRITE_ORDER if name != "order"}
     dims = star.build_dimensions(tables, calendar, sizes, calendar_rows)
-    tagged = star.tag_orders(tables["order"], dims, as_of)
+    # The fact and the rejects are two parts of the same rows, tagged once.
+    tagged = materialize(star.tag_orders(tables["order"], dims, as_of), "tagged-orders")
 
     counts: dict[str, int] = {}
     counts["dds.dim_branch"] = catalog.write(run_id, "dds.dim_branch", dims.branch)
@@ -168,7 +170,7 @@ def full_warehouse_rebuild(
     quarantined: int | None = None,
     start=cal.DEFAULT_START,
     end=cal.DEFAULT_END,
-    as_of=star.DEFAULT_AS_OF,
+    as_of=None,
 ) -> dict[str, int]:
     """Layers, job 1, calendar, job 2; publish the run only when all succeed."""
     create_warehouse_layers(catalog)
@@ -187,7 +189,7 @@ def full_warehouse_rebuild(
             as_of,
         )
     )
-    catalog.publish(run_id, {k: v for k, v in counts.items() if k != QUARANTINE or v > 0})
+    catalog.publish(run_id, counts)
     return counts
 
 

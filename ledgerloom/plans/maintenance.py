@@ -29,7 +29,7 @@ def delete_cities(
     refused request leaves the city table unchanged.
     """
     asked = city.join(names.select("city").distinct(), "city")
-    blockers, _ = delete_restrict(city, "city_id", asked, [(branch, "city_id")])
+    blockers, remaining = delete_restrict(city, "city_id", asked, [(branch, "city_id")])
     report = asked.join(blockers, "city_id").select(
         F.lit(request).alias("request"), "city", F.col("blocking").alias("blocking_branches")
     )
@@ -37,9 +37,7 @@ def delete_cities(
     report = report.withColumn(
         "outcome", F.when(refused, F.lit("refused")).otherwise(F.lit("deleted"))
     )
-    if report.where(F.col("outcome") == "refused").limit(1).count() > 0:
-        return report, city
-    return report, city.join(asked.select("city_id"), "city_id", "left_anti")
+    return report, remaining
 
 
 def delete_city_requests(spark: SparkSession, city: DataFrame, branch: DataFrame) -> DataFrame:

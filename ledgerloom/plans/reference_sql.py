@@ -552,10 +552,11 @@ matched AS (
   SELECT a.load_file, a.line_no,
          CASE WHEN regexp_full_match(r.total_text, '-?[0-9]+(\\.[0-9]+)?')
               THEN TRY_CAST(r.total_text AS DECIMAL(20,4)) END AS register_total,
-         TRY_CAST(a.unitprice * a.quantity + a.tax AS DECIMAL(20,4)) AS computed
+         a.unitprice * a.quantity + a.tax AS exact
   FROM accepted a JOIN raw r USING (load_file, line_no)
 )
-SELECT * FROM matched WHERE register_total IS NULL OR register_total <> computed"""
+SELECT load_file, line_no, register_total, TRY_CAST(exact AS DECIMAL(20,4)) AS computed
+FROM matched WHERE register_total IS NULL OR register_total <> exact"""
 )
 
 LATE_SALE_LINES_SQL = _q(

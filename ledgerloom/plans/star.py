@@ -197,14 +197,15 @@ def wall_clock(value) -> F.Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def tag_orders(order: DataFrame, dims: StarDimensions, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_orders(order: DataFrame, dims: StarDimensions, as_of=None) -> DataFrame:
     """Every normalized order with its keys, measures, labels and reject reasons.
 
     Dimension labels ride along so the readable star view needs no second
     round of joins.  Amounts are computed exactly and narrowed to their
     stored types; an overflow leaves the amount NULL and rejects the order.
+    Sales after ``as_of`` are rejected; it defaults to the time of the run.
     """
-    as_of_ts = wall_clock(as_of)
+    as_of_ts = wall_clock(as_of or dt.datetime.now())
     rows = order.withColumn("date_key", date_key(F.col("dt")).cast("int"))
     size = dims.sizes.get
     rows = _attach(rows, dims.branch, "branch_id", "branch_key", ["branch", "city"], size("branch"))

@@ -20,7 +20,7 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None) -> None:
@@ -36,9 +36,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` in one folder per partition value; a rerun replaces only
-    the partitions it writes (dynamic partition overwrite)."""
+    the partitions it writes (dynamic partition overwrite).
+
+    Adaptive execution splits a large value over several tasks, by its size.
+    """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

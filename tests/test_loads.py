@@ -17,7 +17,7 @@ from .helpers import assert_same_rows, duckdb_rows, spark_rows
 def test_full_rebuild_counts_and_integrity(spark, small_dir, scratch_dir):
     catalog = TableCatalog(spark, scratch_dir)
     counts = loads.full_warehouse_rebuild(
-        spark, catalog, jobs.stored_screened_feed(spark, small_dir), jobs.holiday_list(spark, small_dir)
+        spark, catalog, jobs.stored_screened_feed(spark, small_dir), jobs.holiday_list(spark, small_dir), as_of="2019-03-30 00:00"
     )
     assert len(counts) == 19
     expected = duckdb_rows(small_dir, ref.FULL_WAREHOUSE_REBUILD_SQL)
@@ -28,9 +28,11 @@ def test_full_rebuild_counts_and_integrity(spark, small_dir, scratch_dir):
 
     # A rerun publishes a new run that replaces the first, table by table.
     first = {r["table_name"]: r["run_id"] for r in catalog.current()}
-    loads.full_warehouse_rebuild(
+    # Without a date, sales up to now are accepted.
+    later = loads.full_warehouse_rebuild(
         spark, catalog, jobs.stored_screened_feed(spark, small_dir), jobs.holiday_list(spark, small_dir)
     )
+    assert later["dds.fact_order"] > counts["dds.fact_order"]
     second = {r["table_name"]: r["run_id"] for r in catalog.current()}
     assert set(first) == set(second) and all(first[t] != second[t] for t in first)
     assert catalog.read("nds.order").count() == counts["nds.order"]

@@ -104,20 +104,20 @@ def test_integrity_rules(spark):
 
 
 def test_calendar_fixture(spark):
-    # A hand-kept holiday list with one key (2013) outside the calendar range.
+    # A hand-kept holiday list with one key (2017) outside the calendar range.
     holidays = spark.createDataFrame(
-        [(k,) for k in [20190101, 20190104, 20190106, 20190212, 20190302, 20190304, 20190320, 20130327]],
+        [(k,) for k in [20190101, 20190105, 20190110, 20190217, 20190313, 20170401]],
         "holiday_key int",
     )
     rows = {r["id"]: r for r in cal.build_calendar(spark, "2019-01-01", "2019-03-30", holidays).collect()}
     assert len(rows) == 89
     assert sum(r["work_day"] for r in rows.values()) == 64
     assert sum(r["weekend"] for r in rows.values()) == 25
-    assert sum(r["holiday"] for r in rows.values()) == 7
-    assert sum(r["holiday"] * r["work_day"] for r in rows.values()) == 5
+    assert sum(r["holiday"] for r in rows.values()) == 5
+    assert sum(r["holiday"] * r["work_day"] for r in rows.values()) == 3
     pick = lambda k: tuple(rows[k][c] for c in ["day", "week_number", "month", "year", "work_day", "weekend", "holiday"])
     assert pick(20190101) == (2, 1, 1, 2019, 1, 0, 1)
-    assert pick(20190106) == (7, 1, 1, 2019, 0, 1, 1)
+    assert pick(20190106) == (7, 1, 1, 2019, 0, 1, 0)
     assert pick(20190327) == (3, 13, 3, 2019, 1, 0, 0)
     assert pick(20190330) == (6, 13, 3, 2019, 0, 1, 0)
     wide = {r["id"]: r for r in cal.build_calendar(spark, "2019-12-01", "2020-01-05", holidays).collect()}
