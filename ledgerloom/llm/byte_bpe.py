@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_tokens import SPLIT_PATTERN, encoding, read_ranks, token_ranks
 
-PLACED_SCHEMA = "block string, doc_id long, n_words long, places binary"
+PLACED_SCHEMA = "block long, doc_id long, n_words long, places binary"
 ENCODED_SCHEMA = "doc_id long, ids binary"
 
 
-def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[str, list[str], list[tuple]]]:
+def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[int, list[str], list[tuple]]]:
     """Name, distinct words and documents of each block of about ``block_chars`` characters.
 
     The name is a digest of what the block holds, so the same rows always get
@@ -34,6 +34,10 @@ def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[
     """
     find = regex.compile(SPLIT_PATTERN).findall
     words, docs, size, digest = {}, [], 0, hashlib.md5()
+
+    def name() -> int:
+        return int.from_bytes(digest.digest()[:8], signed=True)
+
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
             places = array("I", [words.setdefault(w, len(words)) for w in find(text)])
@@ -41,10 +45,10 @@ def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[
             digest.update(f"{doc_id} {len(places)} {len(words)},".encode())
             size += len(text)
             if size >= block_chars:
-                yield digest.hexdigest(), list(words), docs
+                yield name(), list(words), docs
                 words, docs, size, digest = {}, [], 0, hashlib.md5()
     if docs:
-        yield digest.hexdigest(), list(words), docs
+        yield name(), list(words), docs
 
 
 def encode_corpus(docs: DataFrame, rank_file: bytes, *, block_chars: int = 12_000_000) -> DataFrame:
@@ -82,8 +86,8 @@ def encode_corpus(docs: DataFrame, rank_file: bytes, *, block_chars: int = 12_00
         texts = [b"".join(ids[np.frombuffer(unpack(p), dtype="<u4")]) if n else b"" for p, n in zip(held["places"], held["n_words"])]
         return pd.DataFrame({"doc_id": held["doc_id"].astype("Int64"), "ids": texts})
 
-    words = texts.mapInPandas(lists, "block string, words array<string>").select("block", F.posexplode("words").alias("place", "word"))
-    encoded = words.repartition("word").mapInPandas(encode, "block string, place int, ids binary")
+    words = texts.mapInPandas(lists, "block long, words array<string>").select("block", F.posexplode("words").alias("place", "word"))
+    encoded = words.repartition("word").mapInPandas(encode, "block long, place int, ids binary")
     placed = texts.mapInPandas(places, PLACED_SCHEMA)
     return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(assemble, ENCODED_SCHEMA)
 
