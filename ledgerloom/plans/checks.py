@@ -121,30 +121,16 @@ def distinct_landed_lines(raw: DataFrame) -> DataFrame:
 def duplicate_feed_lines(raw: DataFrame) -> DataFrame:
     """Lines whose 17 export fields repeat a line with a smaller line_no in the same file.
 
-    Groups are shuffled on (file, 64-bit digest of the fields) instead of the
-    17 texts; the join back still compares every field exactly (NULLs equal),
-    so a digest collision can never merge different lines.  The smallest
-    line_no of each group comes from a grouped aggregation, not a window, so
-    no task has to hold a whole group.
+    Only each line's place and a 128-bit digest of its fields (NULL and empty
+    text differ) are shuffled, never the texts.  The smallest line_no of each
+    group comes from a grouped aggregation, not a window, so no task has to
+    hold a whole group.
     """
-    digest = F.xxhash64(
-        *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in EXPORT_FIELDS],
-        *[F.col(c).isNull() for c in EXPORT_FIELDS],
-    )
-    lines = distinct_landed_lines(raw).withColumn("_digest", digest)
-    first = lines.groupBy("load_file", "_digest", *EXPORT_FIELDS).agg(
-        F.min("line_no").alias("first_line_no")
-    )
-    left = lines.alias("l")
-    right = first.alias("f")
-    cond = (F.col("l.load_file") == F.col("f.load_file")) & (F.col("l._digest") == F.col("f._digest"))
-    for k in EXPORT_FIELDS:
-        cond = cond & F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}"))
-    return (
-        left.join(right, cond, "inner")
-        .where(F.col("l.line_no") > F.col("f.first_line_no"))
-        .select(F.col("l.load_file").alias("load_file"), F.col("l.line_no").alias("line_no"), "first_line_no")
-    )
+    digest = F.md5(F.to_json(F.array(*EXPORT_FIELDS)).cast("binary")).alias("_digest")
+    lines = raw.select("load_file", "line_no", digest).dropDuplicates(["load_file", "line_no"])
+    first = lines.groupBy("load_file", "_digest").agg(F.min("line_no").alias("first_line_no"))
+    repeated = lines.join(first, ["load_file", "_digest"]).where(F.col("line_no") > F.col("first_line_no"))
+    return repeated.select("load_file", "line_no", "first_line_no")
 
 
 def feed_field_profile(raw: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import star
 from ledgerloom.schemas import LOOKUPS, NDS_WRITE_ORDER
 from ledgerloom.sources.catalog import TableCatalog
+from ledgerloom.sources.csv import read_export_csv, readable_lines, unreadable_lines
 from ledgerloom.sources.tables import materialize
 
 QUARANTINE = "quarantine"
+UNREADABLE = "unreadable"
 
 # The three layers of the warehouse and the tables each one holds.
 LAYERS = {
@@ -106,6 +108,21 @@ def load_nds(
     return counts
 
 
+def load_exports(catalog: TableCatalog, path: str) -> dict[str, int]:
+    """Job 1 over the register exports (CSV) under ``path``, published as one run.
+
+    Lines that don't fit the export's fields are published as text next to the
+    quarantine.
+    """
+    run_id = catalog.new_run()
+    lines = materialize(read_export_csv(catalog.spark, path), "exports")
+    unreadable = catalog.write(run_id, UNREADABLE, unreadable_lines(lines))
+    screened = nds.screen(nds.typed_feed(readable_lines(lines)))
+    counts = {UNREADABLE: unreadable} | load_nds(catalog, run_id, screened)
+    catalog.publish(run_id, counts)
+    return counts
+
+
 def read_nds(catalog: TableCatalog, run_id: str | None = None) -> dict[str, DataFrame]:
     """The nine normalized tables, from a run or from the published catalog."""
     if run_id is None:

@@ -305,19 +305,15 @@ def order_table(
 ) -> DataFrame:
     """One keyed row per accepted sale with its four foreign keys.
 
-    Orders are numbered by a distributed range sort on the stated order;
-    identical sales are split across partitions by a positional tag, so a
-    flood of copies never lands in one task.  The four parents are attached
-    by broadcast when their proven size allows, otherwise by shuffle join.
+    The four parents are attached first, by broadcast when their proven size
+    allows, otherwise by shuffle join.  Their ids are ranks of the natural keys,
+    so numbering by ids gives the stated order while only narrow rows are sorted.
+    Identical sales are split across partitions by a positional tag, so a flood
+    of copies never lands in one task.
     """
-    numbered = assign_dense_ids(
-        accepted.select(*ORDER_RANK_COLUMNS),
-        "order_id",
-        ORDER_RANK_COLUMNS,
-        split_ties=True,
-    )
-    joined = attach_order_keys(numbered, branch, customer, product, paymenttype, sizes)
-    return joined.select(*NDS_COLUMNS["order"])
+    keyed = attach_order_keys(accepted.select(*ORDER_RANK_COLUMNS), branch, customer, product, paymenttype, sizes)
+    order = ["invoice", "dt", "branch_id", "customer_id", "product_id", "paymenttype_id", "quantity", "tax"]
+    return assign_dense_ids(keyed.select(*order), "order_id", order, split_ties=True).select(*NDS_COLUMNS["order"])
 
 
 def attach_order_keys(

@@ -103,25 +103,17 @@ def test_integrity_rules(spark):
     assert integrity.check_text_length(labels, ["city"], "t").count() == 1
 
 
-def test_calendar_fixture(spark):
-    # A hand-kept holiday list with one key (2017) outside the calendar range.
-    holidays = spark.createDataFrame(
-        [(k,) for k in [20190101, 20190105, 20190110, 20190217, 20190313, 20170401]],
-        "holiday_key int",
-    )
-    rows = {r["id"]: r for r in cal.build_calendar(spark, "2019-01-01", "2019-03-30", holidays).collect()}
-    assert len(rows) == 89
-    assert sum(r["work_day"] for r in rows.values()) == 64
-    assert sum(r["weekend"] for r in rows.values()) == 25
-    assert sum(r["holiday"] for r in rows.values()) == 5
-    assert sum(r["holiday"] * r["work_day"] for r in rows.values()) == 3
-    pick = lambda k: tuple(rows[k][c] for c in ["day", "week_number", "month", "year", "work_day", "weekend", "holiday"])
-    assert pick(20190101) == (2, 1, 1, 2019, 1, 0, 1)
-    assert pick(20190106) == (7, 1, 1, 2019, 0, 1, 0)
-    assert pick(20190327) == (3, 13, 3, 2019, 1, 0, 0)
-    assert pick(20190330) == (6, 13, 3, 2019, 0, 1, 0)
-    wide = {r["id"]: r for r in cal.build_calendar(spark, "2019-12-01", "2020-01-05", holidays).collect()}
-    assert (wide[20191230]["day"], wide[20191230]["week_number"], wide[20191230]["month"], wide[20191230]["year"]) == (1, 1, 12, 2020)
+def test_calendar_agrees_with_python(spark):
+    # Made-up holidays: a work day, a Sunday, a repeated key, a null and a day outside the calendar.
+    keys = [20201224, 20210103, 20210104, 20210104, None, 20300601]
+    holidays = spark.createDataFrame([(k,) for k in keys], "holiday_key int")
+    rows = cal.build_calendar(spark, "2020-12-20", "2022-01-10", holidays).collect()
+    first, expected = dt.date(2020, 12, 20), []
+    for day in (first + dt.timedelta(days=n) for n in range(387)):
+        year, week, weekday = day.isocalendar()
+        key = int(day.strftime("%Y%m%d"))
+        expected.append((key, day, day.isoformat(), weekday, week, day.month, year, int(weekday < 6), int(weekday > 5), int(key in keys)))
+    assert [tuple(r) for r in rows] == expected
     with pytest.raises(ValueError):
         cal.build_calendar(spark, "2019-03-30", "2019-01-01", holidays)
 
