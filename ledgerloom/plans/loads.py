@@ -25,11 +25,32 @@ from ledgerloom.sources.tables import materialize
 QUARANTINE = "quarantine"
 UNREADABLE = "unreadable"
 
-# The three layers of the warehouse and the tables each one holds.
+# The three layers of the warehouse, their tables and the columns of each.
+MEASURES = "unitprice decimal(20,2), quantity int, salesprice decimal(20,2), tax decimal(20,4), total decimal(20,4)"
 LAYERS = {
-    "nds": ["city", "gender", "customertype", "productline", "paymenttype", "branch", "product", "customer", "order"],
-    "dds": ["dim_calendar", "dim_branch", "dim_customer", "dim_product", "dim_paymenttype", "fact_order"],
-    "rejected": ["customer", "product", "order"],
+    "nds": {
+        **{name: f"{name}_id long, {name} string" for name in LOOKUPS},
+        "branch": "branch_id long, city_id long, branch string",
+        "product": "product_id long, productline_id long, unitprice decimal(20,2)",
+        "customer": "customer_id long, gender_id long, customertype_id long, rating decimal(3,1)",
+        "order": "order_id long, branch_id long, customer_id long, product_id long, paymenttype_id long, "
+        "invoice string, quantity int, tax decimal(20,4), dt timestamp_ntz",
+    },
+    "dds": {
+        "dim_calendar": "id int, date date, ansi_date string, day int, week_number int, month int, year int, "
+        "work_day int, weekend int, holiday int",
+        "dim_branch": "id long, branch_id long, branch string, city string",
+        "dim_customer": "id long, customer_id long, gender string, customertype string, rating decimal(3,1)",
+        "dim_product": "id long, product_id long, productline string, unitprice decimal(20,2)",
+        "dim_paymenttype": "id long, paymenttype_id long, paymenttype string",
+        "fact_order": "date_key int, branch_key long, customer_key long, product_key long, paymenttype_key long, "
+        f"dt timestamp_ntz, invoice string, {MEASURES}",
+    },
+    "rejected": {
+        "customer": "customer_id long, gender string, customertype string, rating decimal(3,1), reject_reasons array<string>",
+        "product": "product_id long, productline string, unitprice decimal(20,2), reject_reasons array<string>",
+        "order": f"dt timestamp_ntz, invoice string, {MEASURES}, reject_reasons array<string>",
+    },
 }
 
 
@@ -37,9 +58,19 @@ class LoadRefused(RuntimeError):
     """A pre-write check found violations; nothing was written."""
 
 
-def create_warehouse_layers(catalog: TableCatalog) -> dict[str, list[str]]:
-    """Declare the three layers; tables are created by the loads that write them."""
-    return {layer: [f"{layer}.{t}" for t in tables] for layer, tables in LAYERS.items()}
+def create_warehouse_layers(catalog: TableCatalog) -> list[str]:
+    """Publish an empty table for every declared one that the catalog lacks; returns their names.
+
+    Readers can then use any table before its first load.  Published tables stay
+    as they are.
+    """
+    published = {row["table_name"] for row in catalog.current()}
+    declared = {f"{layer}.{table}": columns for layer, tables in LAYERS.items() for table, columns in tables.items()}
+    missing = {name: columns for name, columns in declared.items() if name not in published}
+    if missing:
+        run_id = catalog.new_run()
+        catalog.publish(run_id, {n: catalog.write(run_id, n, catalog.spark.createDataFrame([], c)) for n, c in missing.items()})
+    return list(missing)
 
 
 def nds_violations(store: nds.NormalizedStore, accepted: DataFrame) -> DataFrame:

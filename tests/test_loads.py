@@ -16,6 +16,9 @@ from .helpers import assert_same_rows, duckdb_rows, spark_rows
 
 def test_full_rebuild_counts_and_integrity(spark, small_dir, scratch_dir):
     catalog = TableCatalog(spark, scratch_dir)
+    assert len(loads.create_warehouse_layers(catalog)) == 18 and loads.create_warehouse_layers(catalog) == []
+    declared = {r["table_name"]: catalog.read(r["table_name"]) for r in catalog.current()}
+    assert all(table.count() == 0 for table in declared.values())
     counts = loads.full_warehouse_rebuild(
         spark, catalog, jobs.stored_screened_feed(spark, small_dir), jobs.holiday_list(spark, small_dir), as_of="2019-03-30 00:00"
     )
@@ -23,6 +26,8 @@ def test_full_rebuild_counts_and_integrity(spark, small_dir, scratch_dir):
     expected = duckdb_rows(small_dir, ref.FULL_WAREHOUSE_REBUILD_SQL)
     assert_same_rows(sorted(counts.items()), expected)
     assert loads.integrity_report(catalog).count() == 0
+    # The loads write the columns and types that the layers declare.
+    assert {n: catalog.read(n).dtypes for n in declared} == {n: t.dtypes for n, t in declared.items()}
     # Published tables read back equal to the job results.
     assert_same_rows(spark_rows(catalog.read("dds.fact_order")), duckdb_rows(small_dir, ref.FACT_ORDER_SQL))
 
