@@ -9,7 +9,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.llm import keyword_search, multi_index
 from ledgerloom.llm.language_model import score_texts
@@ -49,22 +48,27 @@ def test_search_is_exact(spark):
         assert got.get(q, []) == [(d, -s) for s, d in sorted(scores)[:5]]
 
 
-def test_scores_match_plain_counts(spark):
-    texts = made_texts(60) + ["same words here"] * 3
-    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
-    keys = {r["text"]: r["k"] for r in docs.select("text", F.xxhash64("text").alias("k")).collect()}
-    pairs = [list(zip(["", *split(t)], split(t))) for t in texts]
-    both = collections.Counter(p for x in pairs for p in x)
-    before, word = collections.Counter(), collections.Counter()
-    for (a, b), n in both.items():
-        before[a] += n
-        word[b] += n
-    expected = {}
-    for text, found in zip(texts, pairs):
-        if found:
-            logs = [math.log((both[p] - 1) / (before[p[0]] - 1) if both[p] > 1 else 0.4 * max(word[p[1]] - 1, 0.5) / both.total()) for p in found]
-            expected[keys[text]] = (len(found), pytest.approx(sum(logs) / len(logs)))
-    assert {r["text_key"]: (r["n_words"], r["log_score"]) for r in score_texts(docs).collect()} == expected
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_match_plain_counts(spark, order):
+    texts = made_texts(60) + ["same words here"] * 3 + ["", "Same_words", "same words here"]
+    rows = [(i, t, "clash", 1) for i, t in enumerate(texts)] + [(None, "w1 w2 w1", None, None), (5, texts[5], "clash", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    bags = [re.findall(r"[^\W_]+", (r[1] or "").lower()) for r in rows]
+    counts = collections.Counter(tuple(bag[i : i + n]) for bag in bags for n in range(1, order + 1) for i in range(len(bag) - n + 1))
+    total = sum(map(len, bags))
+
+    def score(gram):
+        if len(gram) == 1:
+            return max(counts[gram] - 1, 0.5) / total
+        return (counts[gram] - 1) / (counts[gram[:-1]] - 1) if counts[gram] > 1 else 0.4 * score(gram[1:])
+
+    expected = []
+    for (doc_id, *_), bag in zip(rows, bags):
+        logs = [math.log(score(tuple(bag[max(0, i - order + 1) : i + 1]))) for i in range(len(bag))]
+        expected.append((-1 if doc_id is None else doc_id, len(bag), pytest.approx(sum(logs) / len(logs)) if logs else None))
+    found = score_texts(docs, order=order, block_chars=3000, part_ngrams=700).collect()
+    got = [(-1 if r["doc_id"] is None else r["doc_id"], r["n_words"], r["log_score"]) for r in found]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
 
 
 def test_nearest_vectors(spark):
