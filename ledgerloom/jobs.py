@@ -633,3 +633,29 @@ def branch_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trend_by_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined share of each register's lines per ISO week of the file day."""
     return checks.quarantine_trend_by_register(screened_feed(spark, data_dir))
+
+
+def branch_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per branch over the quarter's last two complete weeks, which the forecast doesn't see."""
+    last_day = (star.DEFAULT_AS_OF - dt.timedelta(days=1)).date()
+    return forecast.accuracy(_star(spark, data_dir), cal.DEFAULT_START, last_day - dt.timedelta(days=14), 14)
+
+
+def product_line_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lines bought together on one receipt, and how much more often than chance."""
+    return reports.product_line_affinity(_star(spark, data_dir))
+
+
+def incremental_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that the day-by-day load appended per delivery day, with those loaded again."""
+    store = incremental.IncrementalStore(spark, work_path(spark, "incremental"))
+    feed, deliveries = sales_feed(spark, data_dir), feed_files(spark, data_dir)
+    incremental.run_incremental(store, feed, deliveries)
+    return incremental.order_audit(store, feed, deliveries)
+
+
+def create_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create every warehouse table, empty but for the calendar, and list their columns."""
+    catalog = _catalog(spark, "warehouse")
+    loads.create_warehouse_layers(catalog, build_calendar(spark, data_dir))
+    return loads.describe_layers(catalog)

@@ -17,13 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.tables import materialize
+
 HORIZON_DAYS = 28
 
 
 def daily_history(star: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Revenue per branch and day over ``start``..``end``, zero on days without sales."""
     sales = star.groupBy("branch", F.to_date("dt").alias("day")).agg(
-        F.sum("total").cast("double").alias("revenue")
+        F.sum("total").cast("decimal(30,4)").alias("total")
     )
     branches = sales.select("branch").distinct()
     days = branches.select(
@@ -33,8 +35,8 @@ def daily_history(star: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         "branch",
         "day",
         F.datediff("day", F.lit(start)).alias("t"),
-        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
-    )
+        F.coalesce(F.col("total"), F.lit(0).cast("decimal(30,4)")).alias("total"),
+    ).withColumn("revenue", F.col("total").cast("double"))
 
 
 def fit(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +65,11 @@ def forecast(
 
     ``last_day`` is the last day with complete sales, by default ``end``.
     """
-    history = daily_history(star, start, last_day or end)
+    return extend(daily_history(star, start, last_day or end), start, end, horizon)
+
+
+def extend(history: DataFrame, start: dt.date, end: dt.date, horizon: int) -> DataFrame:
+    """Forecast the ``horizon`` days after ``end`` from a daily history that begins at ``start``."""
     trend, levels = fit(history)
     first = end + dt.timedelta(days=1)
     last = end + dt.timedelta(days=horizon)
@@ -82,3 +88,34 @@ def forecast(
         F.greatest(value, F.lit(0.0)).alias("forecast_revenue"),
         F.col("slope").alias("trend_per_day"),
     )
+
+
+def accuracy(star: DataFrame, start: dt.date, end: dt.date, horizon: int) -> DataFrame:
+    """Error of each branch's forecast for the ``horizon`` days after ``end``, which have known sales.
+
+    ``naive_error`` is the error of repeating the last week before the forecast.
+    A branch that sold nothing up to ``end`` is forecast to sell nothing.
+    """
+    last = end + dt.timedelta(days=horizon)
+    known = star.where(F.to_date("dt").between(F.lit(start), F.lit(last)))
+    history = materialize(daily_history(known, start, last), "daily-revenue")
+    before = history.where(F.col("day") <= F.lit(end))
+    forecasts = extend(before, start, end, horizon).select(
+        "branch", F.col("forecast_date").alias("day"), "forecast_revenue"
+    )
+    last_week = before.where(F.col("day") > F.lit(end - dt.timedelta(days=7))).select(
+        "branch", F.weekday("day").alias("weekday"), F.col("revenue").alias("repeated")
+    )
+    held_out = (
+        history.where(F.col("day") > F.lit(end))
+        .withColumn("weekday", F.weekday("day"))
+        .join(forecasts, ["branch", "day"])
+        .join(last_week, ["branch", "weekday"])
+    )
+    by_day = F.array_sort(F.collect_list(F.struct("day", "forecast_revenue")))
+    return held_out.groupBy("branch").agg(
+        F.sum("total").cast("decimal(30,4)").alias("actual"),
+        by_day.getField("forecast_revenue").alias("forecast"),
+        F.avg(F.abs(F.col("forecast_revenue") - F.col("revenue"))).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("repeated") - F.col("revenue"))).alias("naive_error"),
+    )

@@ -24,6 +24,7 @@ from ledgerloom.sources.tables import materialize
 
 QUARANTINE = "quarantine"
 UNREADABLE = "unreadable"
+CALENDAR = "dds.dim_calendar"
 
 # The three layers of the warehouse, their tables and the columns of each.
 MEASURES = "unitprice decimal(20,2), quantity int, salesprice decimal(20,2), tax decimal(20,4), total decimal(20,4)"
@@ -58,21 +59,38 @@ class LoadRefused(RuntimeError):
     """A pre-write check found violations; nothing was written."""
 
 
-def create_warehouse_layers(catalog: TableCatalog) -> list[str]:
+def create_warehouse_layers(catalog: TableCatalog, calendar: DataFrame | None = None) -> list[str]:
     """Publish an empty table for every declared one that the catalog lacks; returns their names.
 
-    Readers can then use any table before its first load.  Published tables stay
-    as they are.
+    Readers can then use any table before its first load.  A new calendar table
+    holds ``calendar``, if given.  Published tables stay as they are.
     """
     published = {row["table_name"] for row in catalog.current()}
     declared = {f"{layer}.{table}": columns for layer, tables in LAYERS.items() for table, columns in tables.items()}
     missing = {name: columns for name, columns in declared.items() if name not in published}
     if missing:
         run_id = catalog.new_run()
-        catalog.publish(run_id, {n: catalog.write(run_id, n, catalog.spark.createDataFrame([], c)) for n, c in missing.items()})
+        tables = {name: catalog.spark.createDataFrame([], columns) for name, columns in missing.items()}
+        if calendar is not None and CALENDAR in tables:
+            tables[CALENDAR] = calendar
+        catalog.publish(run_id, {name: catalog.write(run_id, name, table) for name, table in tables.items()})
     return list(missing)
 
 
+def describe_layers(catalog: TableCatalog) -> DataFrame:
+    """One row per column of every published layer table, with the table's row count."""
+    rows = []
+    for entry in catalog.current():
+        name = entry["table_name"]
+        if name.split(".")[0] not in LAYERS:
+            continue
+        for position, field in enumerate(catalog.spark.read.parquet(entry["path"]).schema, 1):
+            required = not name.startswith("rejected.") and (name, field.name) != (CALENDAR, "date")
+            rows.append((name, position, field.name, field.dataType.simpleString(), required, entry["row_count"]))
+    schema = "table_name string, position int, column_name string, data_type string, required boolean, row_count long"
+    return catalog.spark.createDataFrame(rows, schema)
+
+
 def nds_violations(store: nds.NormalizedStore, accepted: DataFrame) -> DataFrame:
     """Violations that must stop job 1 before its first write.
 

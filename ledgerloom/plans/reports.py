@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import month_key
 from ledgerloom.operators.lookup import bounded_broadcast
+from ledgerloom.sources.tables import materialize
 
 MONEY_SUM = T.DecimalType(30, 4)
 PRICE_SUM = T.DecimalType(30, 2)
@@ -282,3 +283,32 @@ def load_reconciliation(counts: dict[str, DataFrame]) -> DataFrame:
             & (F.col("orders") == F.col("facts") + F.col("rejected_orders"))
         ).alias("balanced"),
     )
+
+
+def product_line_affinity(star: DataFrame) -> DataFrame:
+    """Receipts that hold two product lines, and how much more often than chance (``lift``).
+
+    Receipts with the same product lines are counted together first, so pairs are
+    formed once for each combination of lines and not for each receipt.
+    """
+    receipts = star.groupBy("invoice").agg(F.array_sort(F.collect_set("productline")).alias("lines"))
+    baskets = materialize(receipts.groupBy("lines").agg(F.count(F.lit(1)).alias("receipts")), "baskets")
+    all_receipts = baskets.agg(F.sum("receipts")).first()[0] or 0
+    lines = baskets.select("lines", "receipts", F.explode("lines").alias("line_a"))
+    single = lines.groupBy("line_a").agg(F.sum("receipts").alias("receipts_a"))
+    pairs = (
+        lines.select("line_a", F.explode("lines").alias("line_b"), "receipts")
+        .where(F.col("line_a") < F.col("line_b"))
+        .groupBy("line_a", "line_b")
+        .agg(F.sum("receipts").alias("receipts_both"))
+    )
+    other = single.select(F.col("line_a").alias("line_b"), F.col("receipts_a").alias("receipts_b"))
+    by_chance = F.col("receipts_a").cast("double") * F.col("receipts_b")
+    return pairs.join(single, "line_a").join(other, "line_b").select(
+        "line_a",
+        "line_b",
+        "receipts_both",
+        "receipts_a",
+        "receipts_b",
+        (F.col("receipts_both").cast("double") * F.lit(all_receipts) / by_chance).alias("lift"),
+    )
