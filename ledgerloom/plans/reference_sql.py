@@ -197,7 +197,7 @@ tagged AS MATERIALIZED (
   SELECT *, list_sort(list_filter([
       CASE WHEN dt > TIMESTAMP '2019-03-30 00:00:00' THEN 'future_date' END,
       CASE WHEN quantity <= 0 THEN 'nonpositive_quantity' END,
-      CASE WHEN tax < 0 OR (salesprice IS NOT NULL AND tax > salesprice) THEN 'tax_range' END,
+      CASE WHEN tax < 0 OR (sp_exact IS NOT NULL AND tax > sp_exact) THEN 'tax_range' END,
       CASE WHEN NOT regexp_full_match(invoice, '[0-9]{3}-[0-9]{2}-[0-9]{4}') THEN 'invoice_format' END,
       CASE WHEN cal_id IS NULL THEN 'unknown_date' END,
       CASE WHEN branch_key IS NULL THEN 'unknown_branch' END,

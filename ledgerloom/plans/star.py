@@ -250,7 +250,7 @@ def tag_orders(order: DataFrame, dims: StarDimensions, as_of=None) -> DataFrame:
     rules = [
         ("future_date", c("dt") > as_of_ts),
         ("nonpositive_quantity", c("quantity") <= 0),
-        ("tax_range", (c("tax") < 0) | (c("salesprice").isNotNull() & (c("tax") > c("salesprice")))),
+        ("tax_range", (c("tax") < 0) | (exact_price.isNotNull() & (c("tax") > exact_price))),
         ("invoice_format", ~c("invoice").rlike(INVOICE_TEXT)),
         ("unknown_date", c("_in_calendar").isNull()),
         ("unknown_branch", c("branch_key").isNull()),

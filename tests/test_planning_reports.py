@@ -55,3 +55,12 @@ def test_created_layers_are_typed_and_empty(spark, small_dir):
     branch = [(r["position"], r["column_name"], r["data_type"], r["required"]) for r in rows if r["table_name"] == "nds.branch"]
     assert sorted(branch) == [(1, "branch_id", "bigint", True), (2, "city_id", "bigint", True), (3, "branch", "string", True)]
     assert {r["column_name"] for r in rows if not r["required"] and not r["table_name"].startswith("rejected.")} == {"date"}
+
+
+def test_tax_is_judged_against_an_overflowing_price(spark, small_dir, scratch_dir):
+    # Made up for the test: a return of nine units at a price that fits only alone.
+    sale = ("100-00-0001", "ST1", "Oslo", "Member", "Female", "Bakery", "999999999999999999.00", "-9", "0.0000", "", "1/5/2019", "10:00", "Cash", "", "", "", "7.0", "f1", 2)
+    spark.createDataFrame([sale], RAW_FEED_SCHEMA).write.parquet(f"{scratch_dir}/sales_feed.parquet")
+    spark.read.parquet(f"{small_dir}/holiday_list.parquet").write.parquet(f"{scratch_dir}/holiday_list.parquet")
+    (order,) = jobs.rejected_order(spark, scratch_dir).collect()
+    assert order["reject_reasons"] == ["amount_overflow", "nonpositive_quantity", "tax_range"] and order["salesprice"] is None
