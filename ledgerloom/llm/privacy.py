@@ -122,7 +122,7 @@ def find_personal_data(docs: DataFrame, *, reach: int = 60, least_texts: int = 3
     entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
 
     texts = rows.groupBy("text_key").agg(F.lit(1)).count()
-    words = rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_TERMS))).alias("term"))
+    words = rows.groupBy("text_key").agg(F.first("text").alias("text")).select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_TERMS))).alias("term"))
     terms = words.groupBy("term").agg(F.count("*").alias("term_texts"))
     information = F.log(texts / F.col("entity_texts"))
     shared = F.log(F.col("together") * texts / (F.col("entity_texts") * F.col("term_texts")))

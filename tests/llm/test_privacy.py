@@ -52,6 +52,14 @@ def test_terms_that_reveal_an_entity_are_found(spark):
     assert cleaned[67] == cleaned[60]
 
 
+def test_copies_of_a_text_count_once(spark):
+    fill = [f"filler{i} the of and text" for i in range(500)]
+    calls = [f"Marlowe{' of' * i} +44 20 5550 1234 the" for i in range(3)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(fill + calls + calls[:1] * 400)], SCHEMA)
+    cleaned = [r["text"] for r in sanitise(docs).select("text").collect()]
+    assert len(cleaned) == 903 and not [t for t in cleaned if "Marlowe" in t]
+
+
 def test_no_python_runs_and_an_empty_table_works(spark):
     docs = spark.createDataFrame([], SCHEMA)
     cleaned = sanitise(docs)
