@@ -80,66 +80,72 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(of, PATTERNS))
 
 
-def neighbours(text: Column, spans: Column, reach: int) -> Column:
-    """Terms within ``reach`` characters of each span: entity, term, start and end."""
-
-    def within(span: Column, begin: Column, end: Column) -> Column:
-        entity = F.when(span["kind"].isin("card", "phone"), digits(span["value"])).otherwise(F.lower(span["value"]))
-        # Words that the edge of the window cuts are left out.
-        whole = F.filter(
-            matches(F.substring(text, begin + 1, end - begin), TERM),
-            lambda t: ((t["start"] > 0) | (begin == 0) | (begin == span["end"])) & ((t["end"] < end - begin) | (end == F.length(text)) | (end == span["start"])),
-        )
-        return F.transform(whole, lambda t: F.struct(entity.alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + begin).alias("start"), (t["end"] + begin).alias("end")))
-
-    def around(span: Column) -> Column:
-        before = within(span, F.greatest(span["start"] - reach, F.lit(0)), span["start"])
-        return F.concat(before, within(span, span["end"], F.least(span["end"] + reach, F.length(text))))
-
-    return F.flatten(F.transform(spans, around))
+def entity(span: Column) -> Column:
+    """What a span names, however it is written."""
+    return F.when(span["kind"].isin("card", "phone"), digits(span["value"])).otherwise(F.lower(span["value"]))
+
+
+def places(text: Column, base: Column, revealed: Column) -> Column:
+    """Every place of the ``revealed`` terms (arrays of term and kind) that isn't within the personal data ``base``."""
+
+    def kind(term: Column) -> Column:
+        return F.filter(revealed, lambda r: r["term"] == F.lower(term["value"]))[0]["kind"]
+
+    found = matches(text, TERM, lambda value: F.array_contains(revealed["term"], F.lower(value)))
+    bare = F.filter(found, lambda t: ~F.exists(base, lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
+    return F.array_sort(F.transform(bare, lambda t: F.struct(kind(t).alias("kind"), t["start"].alias("start"), t["end"].alias("end"))))
+
+
+def revealing_terms(based: DataFrame, least_texts: int, generalise: float, remove: float) -> DataFrame:
+    """``text_key`` and ``revealed``, an array of term and kind, of the texts that hold terms revealing one of their entities."""
+    terms = F.concat_ws(" ", F.array_distinct(F.transform(F.split("text", BETWEEN_TERMS), F.lower)))
+    entities = F.array_distinct(F.transform("base", entity))
+    texts = based.select("text_key", terms.alias("terms"), entities.alias("entities")).groupBy("text_key").agg(F.first("terms").alias("terms"), F.first("entities").alias("entities"))
+    texts = materialize(texts, "distinct-texts")
+    many = texts.count()
+    each_term = F.explode(F.array_remove(F.split("terms", " "), "")).alias("term")
+    used = texts.select(each_term).groupBy("term").agg(F.count("*").alias("term_texts")).where(F.col("term_texts") >= least_texts)
+
+    # Entities in fewer texts can't form a pair.  Those that stand in the same texts
+    # have the same figures for every term, so they are counted as one group.
+    seen = texts.select("text_key", F.explode("entities").alias("entity"))
+    same_texts = F.concat_ws(" ", F.count("*"), F.bit_xor(F.xxhash64("text_key")), F.bit_xor(F.xxhash64("text_key", F.lit(1))))
+    shared = seen.groupBy("entity").agg(F.count("*").alias("entity_texts"), same_texts.alias("group")).where(F.col("entity_texts").between(least_texts, many - 1))
+    holders = materialize(seen.join(shared, "entity").select("text_key", "group", "entity_texts").distinct(), "entity-groups")
+    beside = holders.join(texts.select("text_key", "terms"), "text_key").select("text_key", "group", "entity_texts", each_term)
+    pairs = beside.groupBy("group", "entity_texts", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_texts)
+
+    information = F.log(many / F.col("entity_texts"))
+    common = F.log(F.col("together") * many / (F.col("entity_texts") * F.col("term_texts")))
+    disclosure = pairs.join(used, "term").select("group", "term", (common / information).alias("disclosure"))
+    revealing = materialize(disclosure.where(F.col("disclosure") >= generalise), "revealing-terms")
+    kind = F.when(F.max("disclosure") >= remove, "removed").otherwise("generalised")
+    marked = beside.join(revealing, ["group", "term"]).groupBy("text_key", "term").agg(kind.alias("kind"))
+    return marked.groupBy("text_key").agg(F.collect_list(F.struct("term", "kind")).alias("revealed"))
 
 
-def find_personal_data(docs: DataFrame, *, reach: int = 60, least_texts: int = 3, generalise: float = 0.5, remove: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, *, least_texts: int = 3, generalise: float = 0.5, remove: float = 0.9) -> DataFrame:
     """Every row of ``docs`` as a struct ``row``, with ``base`` and ``spans``.
 
     ``base`` holds the personal data and ``spans`` also the revealing terms, both as
     arrays of kind, start and end (code points, end exclusive), in order of kind
     and start.  A null text counts as empty.
 
-    A term counts as standing with an entity within ``reach`` characters of it.
-    Pairs need ``least_texts`` different texts, since a pair seen once or twice
-    says nothing; copies of a text count once.  ``generalise`` and ``remove`` are
-    the disclosure thresholds.
+    A term stands with an entity if one text holds both, however far apart, and is
+    listed wherever it occurs in the texts with that entity.  Pairs need
+    ``least_texts`` different texts, since a pair seen once or twice says nothing;
+    copies of a text count once.  ``generalise`` and ``remove`` are the disclosure
+    thresholds.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.md5(text.cast("binary")).alias("text_key"))
     based = rows.select("row", "text_key", "text", personal_data(F.col("text")).alias("base"))
+    revealed = materialize(revealing_terms(based, least_texts, generalise, remove), "revealed-texts")
 
-    held = based.where(F.size("base") > 0).groupBy("text_key").agg(F.first("text").alias("text"), F.first("base").alias("base"))
-    near = held.select("text_key", F.explode(neighbours(F.col("text"), F.col("base"), reach)).alias("near")).select("text_key", "near.*")
-    near = materialize(near, "entity-neighbours")
-    pairs = near.select("text_key", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_texts)
-    entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-
-    texts = rows.groupBy("text_key").agg(F.lit(1)).count()
-    words = rows.groupBy("text_key").agg(F.first("text").alias("text")).select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_TERMS))).alias("term"))
-    terms = words.groupBy("term").agg(F.count("*").alias("term_texts"))
-    information = F.log(texts / F.col("entity_texts"))
-    shared = F.log(F.col("together") * texts / (F.col("entity_texts") * F.col("term_texts")))
-    revealing = (
-        materialize(pairs, "entity-term-pairs")
-        .join(entities, "entity")
-        .join(terms, "term")
-        .where(F.col("entity_texts") < texts)
-        .select("entity", "term", (shared / information).alias("disclosure"))
-        .where(F.col("disclosure") >= generalise)
-    )
-    kind = F.when(F.max("disclosure") >= remove, "removed").otherwise("generalised")
-    spans = near.join(revealing, ["entity", "term"]).groupBy("text_key", "start", "end").agg(kind.alias("kind"))
-    revealed = spans.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("revealed"))
     bare = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    joined = based.withColumn("base", bare).join(materialize(revealed, "revealing-terms"), "text_key", "left")
-    return joined.select("row", "base", F.concat("base", F.coalesce("revealed", F.array().cast("array<struct<kind:string,start:int,end:int>>"))).alias("spans"))
+    joined = based.withColumn("base", bare).join(revealed, "text_key", "left")
+    found = F.when(F.col("revealed").isNotNull(), places(F.col("text"), F.col("base"), F.col("revealed"))).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int>>"))
+    return joined.select("row", "base", F.concat("base", found).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

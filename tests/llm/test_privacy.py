@@ -60,6 +60,17 @@ def test_copies_of_a_text_count_once(spark):
     assert len(cleaned) == 903 and not [t for t in cleaned if "Marlowe" in t]
 
 
+def test_terms_are_found_anywhere_in_the_text(spark):
+    fill = [f"filler{i} the of and text" for i in range(500)]
+    far = " the of and text" * 40
+    calls = [f"Marlowe{far}{' of' * i} +44 20 5550 1234{far} Marlowe, the" for i in range(4)]
+    other = ["the Marlowe of text"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(fill + calls + other)], SCHEMA)
+    cleaned = {r["doc_id"]: r["text"] for r in sanitise(docs).select("doc_id", "text").collect()}
+    assert [cleaned[500 + i] for i in range(4)] == [f"{far}{' of' * i} <PHONE>{far} , the" for i in range(4)]
+    assert cleaned[504] == other[0]
+
+
 def test_no_python_runs_and_an_empty_table_works(spark):
     docs = spark.createDataFrame([], SCHEMA)
     cleaned = sanitise(docs)
