@@ -38,5 +38,20 @@ def test_notices_may_differ_a_little(spark, tmp_path):
     assert got == {0: "apache", 1: "bsd", 2: "", 3: "", 4: ""}
 
 
+def test_usual_short_notices_are_found(spark, tmp_path):
+    cases = {
+        "Licensed under the MIT License": "mit",
+        "Released under the terms of the MIT license": "mit",
+        "Available under the MIT license": "mit",
+        "Licensed under the Apache License 2.0": "apache",
+        "Released under the very short MIT license": "mit",
+        "Released under the Foo license": "",
+        "Licensed under CC BY-SA": "cc-by",
+        "Unlike the MIT license": "",
+    }
+    got = {r["doc_id"]: r["labels"] for r in scan(spark, tmp_path, [(i, t, None, None) for i, t in enumerate(cases)])}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_empty_table(spark, tmp_path):
     assert scan(spark, tmp_path, []) == []
