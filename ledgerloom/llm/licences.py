@@ -40,6 +40,22 @@ NOTICES = {
     "subject to the terms of the MOZILLA public license v 2 0": "mpl",
     "this work is licensed under a CREATIVE COMMONS attribution": "cc",
     "licensed under CC BY NC": "cc-by-nc",
+    # Passages from the licences themselves, for texts that quote one without its first sentence.
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+    "fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other "
+    "liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings "
+    "in the software": "mit",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall the copyright holder or contributors "
+    "be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute "
+    "goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+    "liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such "
+    "damage": "bsd",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without "
+    "warranties or conditions of any kind either express or implied": "apache",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or "
+    "fitness for a particular purpose": "gpl",
 }
 
 

@@ -53,5 +53,12 @@ def test_usual_short_notices_are_found(spark, tmp_path):
     assert [got[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_long_passages_are_found_by_themselves(spark, tmp_path):
+    long = {n: label for n, label in NOTICES.items() if len(n.split()) > 65}
+    texts = [f"x {n.replace('liability', 'duty')} y" for n in long] + [" ".join(n.split()[:60]) for n in long]
+    got = {r["doc_id"]: r["labels"] for r in scan(spark, tmp_path, [(i, t, None, None) for i, t in enumerate(texts)])}
+    assert set(long.values()) == {"mit", "bsd"} and [got[i] for i in range(len(texts))] == [*long.values(), *[""] * len(long)]
+
+
 def test_empty_table(spark, tmp_path):
     assert scan(spark, tmp_path, []) == []
