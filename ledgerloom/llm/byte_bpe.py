@@ -42,7 +42,7 @@ def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
             places = array("I", [words.setdefault(w, len(words)) for w in find(text)])
             docs.append((None if pd.isna(doc_id) else int(doc_id), places))
-            digest.update(f"{doc_id} {len(places)} {len(words)},".encode())
+            digest.update(f"{doc_id} {len(text)} {text},".encode())
             size += len(text)
             if size >= block_chars:
                 yield name(), list(words), docs

@@ -21,5 +21,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     assert sorted((str(r["doc_id"]), np.frombuffer(r["ids"], dtype="<u4").tolist(), bytes(r["decoded"])) for r in got) == expected
 
 
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    rows = [(i, t, None, None) for i in (None, 7) for t in ("foo bar", "baz qux", "baz qux")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMA)
+    got = decode_corpus(encode_corpus(docs, read_ranks()), read_ranks()).collect()
+    assert sorted((str(r["doc_id"]), bytes(r["decoded"]).decode()) for r in got) == sorted((str(i), t) for i, t, _, _ in rows)
+
+
 def test_empty_table(spark):
     assert encode_corpus(spark.createDataFrame([], SCHEMA), read_ranks()).count() == 0
