@@ -33,9 +33,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without a doc_id can't stand for a group and stay as they are.
     """
-    groups = materialize(simhash.near_duplicates(docs).select("component_id").distinct(), "kept-documents")
-    kept = docs.join(groups, docs["doc_id"] == groups["component_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    found = materialize(simhash.near_duplicate_groups(docs), "near-duplicate-groups")
+    first = found.where(F.col("doc_id") == F.col("component_id")).groupBy("root", "doc_id").agg(F.min("fingerprint").alias("fingerprint"))
+    repeated = found.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    kept = materialize(first.join(repeated, "doc_id"), "kept-documents")
+    single = docs.join(kept.where(~F.col("repeated")).select("doc_id"), "doc_id", "left_semi")
+    # Rows that share a doc_id are told apart by their fingerprints.
+    shared = materialize(kept.where("repeated").select("doc_id", "fingerprint"), "shared-ids")
+    several = docs.join(shared, "doc_id", "left_semi").withColumn("fingerprint", simhash.fingerprints("text"))
+    several = several.join(shared, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return single.select(docs.columns).union(several.select(docs.columns)).union(docs.where(F.col("doc_id").isNull()))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

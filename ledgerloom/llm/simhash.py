@@ -87,7 +87,14 @@ def similar_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
+    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document, as in ``near_duplicate_groups``."""
+    return near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits).drop("root")
+
+
+def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long), ``root`` and ``component_id`` of every document.
+
+    ``root`` is a fingerprint that names the group, also where groups share a doc_id.
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest doc_id that a document reaches.
@@ -102,7 +109,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_bits: int =
     rooted = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint"))
     rooted = materialize(rooted.select("fingerprint", "root", "first_doc"), "rooted-fingerprints")
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root")
-    return marked.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named.select("fingerprint", "root", "component_id"), "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

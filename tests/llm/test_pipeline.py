@@ -19,3 +19,10 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark):
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {r["doc_id"] for r in docs.select("doc_id").collect()}
+
+
+def test_unrelated_documents_with_one_id_all_stay(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(80)) for w in ("apple", "stone"))
+    rows = [(1, first), (1, second), (1, first), (2, second), (3, first), (4, "a text of its own"), (None, first)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, first), (1, first), (1, second), (4, "a text of its own")]
