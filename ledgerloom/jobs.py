@@ -19,6 +19,7 @@ from ledgerloom.functions.dates import month_key
 
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import checks
+from ledgerloom.plans import daily_star
 from ledgerloom.plans import forecast
 from ledgerloom.plans import incremental
 from ledgerloom.plans import loads
@@ -646,12 +647,44 @@ def product_line_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_line_affinity(_star(spark, data_dir))
 
 
+# A first load takes up to a year of deliveries at once.
+FIRST_LOAD_DAYS = 366
+
+
+def _loaded_store(spark: SparkSession, data_dir: str) -> tuple[incremental.IncrementalStore, DataFrame]:
+    """A store with every delivery loaded, and the delivery log."""
+    store = incremental.IncrementalStore(spark, work_path(spark, "incremental"))
+    deliveries = feed_files(spark, data_dir)
+    incremental.run_incremental(store, sales_feed(spark, data_dir), deliveries, batch_days=FIRST_LOAD_DAYS)
+    return store, deliveries
+
+
+def _refreshed_star(spark: SparkSession, data_dir: str) -> tuple[incremental.IncrementalStore, DataFrame]:
+    """A store with every delivery loaded and its star up to date, and the delivery log."""
+    store, deliveries = _loaded_store(spark, data_dir)
+    calendar = materialize(build_calendar(spark, data_dir), "calendar")
+    daily_star.refresh_star(store, calendar, batch_days=FIRST_LOAD_DAYS)
+    return store, deliveries
+
+
 def incremental_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that the day-by-day load appended per delivery day, with those loaded again."""
-    store = incremental.IncrementalStore(spark, work_path(spark, "incremental"))
-    feed, deliveries = sales_feed(spark, data_dir), feed_files(spark, data_dir)
-    incremental.run_incremental(store, feed, deliveries)
-    return incremental.order_audit(store, feed, deliveries)
+    return incremental.order_audit(*_loaded_store(spark, data_dir))
+
+
+def daily_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows, facts and rejects that each delivery day adds to the star."""
+    return daily_star.refresh_report(*_refreshed_star(spark, data_dir))
+
+
+def incremental_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's daily sales table after the last delivery day, with later revisions."""
+    return daily_star.sales_summary(_refreshed_star(spark, data_dir)[0])
+
+
+def retract_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily branch sales that fall once lines of repeated deliveries are taken out of the warehouse."""
+    return daily_star.retract_repeated_deliveries(*_refreshed_star(spark, data_dir))
 
 
 def create_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,12 @@ def next_free_id(existing: DataFrame, id_col: str) -> int:
     return 0 if row is None or row["m"] is None else int(row["m"]) + 1
 
 
+def size_and_next_id(existing: DataFrame, id_col: str) -> tuple[int, int]:
+    """Number of rows and the next free id, in one scan."""
+    row = existing.agg(F.count("*").alias("n"), F.max(id_col).alias("m")).first()
+    return row["n"], 0 if row["m"] is None else int(row["m"]) + 1
+
+
 def continue_ids(
     existing: DataFrame,
     candidates: DataFrame,

@@ -205,7 +205,7 @@ def tag_orders(order: DataFrame, dims: StarDimensions, as_of=None) -> DataFrame:
     stored types; an overflow leaves the amount NULL and rejects the order.
     Sales after ``as_of`` are rejected; it defaults to the time of the run.
     """
-    as_of_ts = wall_clock(as_of or dt.datetime.now())
+    as_of_ts = wall_clock(dt.datetime.now() if as_of is None else as_of)
     rows = order.withColumn("date_key", date_key(F.col("dt")).cast("int"))
     size = dims.sizes.get
     rows = _attach(rows, dims.branch, "branch_id", "branch_key", ["branch", "city"], size("branch"))

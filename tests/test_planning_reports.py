@@ -45,7 +45,7 @@ def test_order_audit_counts_repeated_deliveries(spark, scratch_dir):
     deliveries = spark.createDataFrame([(i, f, dt.datetime(2019, 1, day, hour)) for i, f, day, hour in logged], "delivery_id long, load_file string, delivered_at timestamp_ntz")
     store = incremental.IncrementalStore(spark, scratch_dir)
     incremental.run_incremental(store, feed, deliveries)
-    got = incremental.order_audit(store, feed, deliveries).orderBy("load_day").collect()
+    got = incremental.order_audit(store, deliveries).orderBy("load_day").collect()
     assert [tuple(r)[1:] for r in got] == [(5, 0, 4, 2), (2, 5, 6, 2), (0, None, None, 0)]
 
 
