@@ -19,6 +19,7 @@ from ledgerloom.functions.dates import month_key
 
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import checks
+from ledgerloom.plans import corrections
 from ledgerloom.plans import daily_star
 from ledgerloom.plans import forecast
 from ledgerloom.plans import incremental
@@ -467,7 +468,7 @@ def load_nds(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = catalog.new_run()
     screened, quarantined = observed_screened_feed(spark, data_dir)
     counts = loads.load_nds(catalog, run_id, screened, quarantined)
-    catalog.publish(run_id, counts)
+    catalog.publish(run_id)
     return loads.counts_frame(spark, counts)
 
 
@@ -475,8 +476,8 @@ def load_dds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 2 over a normalized store loaded from the feed; rows written per table."""
     catalog = _catalog(spark, "warehouse")
     nds_run = catalog.new_run()
-    nds_counts = loads.load_nds(catalog, nds_run, stored_screened_feed(spark, data_dir))
-    catalog.publish(nds_run, nds_counts)
+    loads.load_nds(catalog, nds_run, stored_screened_feed(spark, data_dir))
+    catalog.publish(nds_run)
     calendar = build_calendar(spark, data_dir)
     run_id = catalog.new_run()
     counts = loads.load_dds(
@@ -487,10 +488,28 @@ def load_dds(spark: SparkSession, data_dir: str) -> DataFrame:
         cal.calendar_days(cal.DEFAULT_START, cal.DEFAULT_END),
         star.DEFAULT_AS_OF,
     )
-    catalog.publish(run_id, counts)
+    catalog.publish(run_id)
     return loads.counts_frame(spark, counts)
 
 
+def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales recovered from the quarantine of a loaded store and added to its orders."""
+    catalog = _catalog(spark, "warehouse")
+    run_id = catalog.new_run()
+    loads.load_nds(catalog, run_id, stored_screened_feed(spark, data_dir))
+    catalog.publish(run_id)
+    return corrections.repair_quarantine(catalog, sales_feed(spark, data_dir))
+
+
+def rejudge_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected orders that became facts once the run date and the calendar moved on."""
+    catalog = _catalog(spark, "warehouse")
+    holidays = holiday_list(spark, data_dir)
+    loads.full_warehouse_rebuild(spark, catalog, stored_screened_feed(spark, data_dir), holidays, as_of=star.DEFAULT_AS_OF)
+    calendar = cal.build_calendar(spark, "2018-12-01", "2019-04-30", holidays)
+    return corrections.rejudge_rejected_orders(catalog, calendar, as_of="2019-04-01 00:00")
+
+
 def full_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layers, job 1, calendar and job 2 in one published run; rows per table."""
     catalog = _catalog(spark, "warehouse")
@@ -525,7 +544,9 @@ def city_key_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     city, branch = maintenance.cascade_city_keys(store.city, store.branch, 1000)
     catalog = _catalog(spark, "warehouse")
     run_id = catalog.new_run()
-    catalog.publish(run_id, {f"nds.{name}": catalog.write(run_id, f"nds.{name}", table) for name, table in (("city", city), ("branch", branch))})
+    for name, table in (("city", city), ("branch", branch)):
+        catalog.write(run_id, f"nds.{name}", table)
+    catalog.publish(run_id)
     return catalog.read("nds.branch")
 
 

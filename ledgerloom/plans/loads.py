@@ -10,20 +10,23 @@ publishes only after every step has succeeded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import integrity
+from ledgerloom.operators import integrity, quality
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import star
 from ledgerloom.schemas import LOOKUPS, NDS_WRITE_ORDER
 from ledgerloom.sources.catalog import TableCatalog
-from ledgerloom.sources.csv import read_export_csv, readable_lines, unreadable_lines
+from ledgerloom.sources.csv import fitted_lines, read_export_csv, unreadable_lines, write_csv_if_any
 from ledgerloom.sources.tables import materialize
 
 QUARANTINE = "quarantine"
 UNREADABLE = "unreadable"
+# Rejected orders by id, so that they can be judged again.
+REJUDGE = "rejudge.order"
+FACT_KEYS = ["date_key", "branch_key", "customer_key", "product_key", "paymenttype_key"]
 CALENDAR = "dds.dim_calendar"
 
 # The three layers of the warehouse, their tables and the columns of each.
@@ -73,7 +76,9 @@ def create_warehouse_layers(catalog: TableCatalog, calendar: DataFrame | None =
         tables = {name: catalog.spark.createDataFrame([], columns) for name, columns in missing.items()}
         if calendar is not None and CALENDAR in tables:
             tables[CALENDAR] = calendar
-        catalog.publish(run_id, {name: catalog.write(run_id, name, table) for name, table in tables.items()})
+        for name, table in tables.items():
+            catalog.write(run_id, name, table)
+        catalog.publish(run_id)
     return list(missing)
 
 
@@ -84,7 +89,7 @@ def describe_layers(catalog: TableCatalog) -> DataFrame:
         name = entry["table_name"]
         if name.split(".")[0] not in LAYERS:
             continue
-        for position, field in enumerate(catalog.spark.read.parquet(entry["path"]).schema, 1):
+        for position, field in enumerate(catalog.read(name).schema, 1):
             required = not name.startswith("rejected.") and (name, field.name) != (CALENDAR, "date")
             rows.append((name, position, field.name, field.dataType.simpleString(), required, entry["row_count"]))
     schema = "table_name string, position int, column_name string, data_type string, required boolean, row_count long"
@@ -141,9 +146,10 @@ def load_nds(
 ) -> dict[str, int]:
     """Job 1 into ``run_id``: quarantine and the nine tables.
 
-    The quarantine is written even when empty, so it replaces that of an earlier
-    load.  ``quarantined`` is its row count when it was already observed while the
-    screened feed was stored; 0 saves reading the feed for it.
+    Without quarantined rows no file is written, but the empty quarantine still
+    replaces that of an earlier load.  ``quarantined`` is its row count when it was
+    already observed while the screened feed was stored; 0 saves reading the feed
+    for it.
     """
     accepted = nds.accepted_sales(screened)
     store = nds.build_normalized_store(accepted)
@@ -151,24 +157,28 @@ def load_nds(
 
     counts: dict[str, int] = {}
     rows = nds.quarantined_rows(screened)
-    counts[QUARANTINE] = catalog.write(run_id, QUARANTINE, rows.limit(0) if quarantined == 0 else rows)
+    counts[QUARANTINE] = catalog.write(run_id, QUARANTINE, rows.limit(0) if quarantined == 0 else rows, skip_empty=True)
     for name in NDS_WRITE_ORDER:
         counts[f"nds.{name}"] = catalog.write(run_id, f"nds.{name}", store.table(name))
     return counts
 
 
-def load_exports(catalog: TableCatalog, path: str) -> dict[str, int]:
+def load_exports(catalog: TableCatalog, path: str, quarantine_csv: str | None = None) -> dict[str, int]:
     """Job 1 over the register exports (CSV) under ``path``, published as one run.
 
-    Lines that don't fit the export's fields are published as text next to the
-    quarantine.
+    Lines with too few or too many fields are padded or cut and judged like the
+    others; their text is also published, as the table ``unreadable``.  With
+    ``quarantine_csv``, quarantined rows are written there for review too, as CSV
+    with a header, if there are any.
     """
     run_id = catalog.new_run()
     lines = materialize(read_export_csv(catalog.spark, path), "exports")
     unreadable = catalog.write(run_id, UNREADABLE, unreadable_lines(lines))
-    screened = nds.screen(nds.typed_feed(readable_lines(lines)))
+    screened = nds.screen(nds.typed_feed(fitted_lines(lines)))
     counts = {UNREADABLE: unreadable} | load_nds(catalog, run_id, screened)
-    catalog.publish(run_id, counts)
+    if quarantine_csv and counts[QUARANTINE]:
+        write_csv_if_any(catalog.run_table(run_id, QUARANTINE), quarantine_csv)
+    catalog.publish(run_id)
     return counts
 
 
@@ -187,11 +197,18 @@ def load_dds(
     calendar_rows: int,
     as_of=None,
 ) -> dict[str, int]:
-    """Job 2 into ``run_id``: dimensions, then the fact, then the reject tables."""
+    """Job 2 into ``run_id``: dimensions, then the fact, then the reject tables.
+
+    Every fact key must resolve; otherwise nothing is written.  The ids of
+    rejected orders are kept in the table ``rejudge.order``.
+    """
     sizes = {name: tables[name].count() for name in NDS_WRITE_ORDER if name != "order"}
     dims = star.build_dimensions(tables, calendar, sizes, calendar_rows)
     # The fact and the rejects are two parts of the same rows, tagged once.
     tagged = materialize(star.tag_orders(tables["order"], dims, as_of), "tagged-orders")
+    unresolved = quality.accepted(tagged).where(quality.any_null(FACT_KEYS)).count()
+    if unresolved:
+        raise LoadRefused(f"load_dds refused before writing: {unresolved} facts with unresolved keys")
 
     counts: dict[str, int] = {}
     counts["dds.dim_branch"] = catalog.write(run_id, "dds.dim_branch", dims.branch)
@@ -199,17 +216,7 @@ def load_dds(
     counts["dds.dim_product"] = catalog.write(run_id, "dds.dim_product", dims.product)
     counts["dds.dim_paymenttype"] = catalog.write(run_id, "dds.dim_paymenttype", dims.paymenttype)
 
-    # Every fact key must resolve: counted while the fact is written, and a
-    # violation stops the run before it can be published.
-    keys = ["date_key", "branch_key", "customer_key", "product_key", "paymenttype_key"]
-    unresolved = Observation("fact_keys")
-    fact = star.fact_order(tagged).observe(
-        unresolved, F.count_if(integrity_any_null(keys)).alias("unresolved")
-    )
-    counts["dds.fact_order"] = catalog.write(run_id, "dds.fact_order", fact)
-    if unresolved.get["unresolved"]:
-        raise LoadRefused(f"load_dds: {unresolved.get['unresolved']} fact rows with unresolved keys")
-
+    counts["dds.fact_order"] = catalog.write(run_id, "dds.fact_order", star.fact_order(tagged))
     counts["rejected.customer"] = catalog.write(
         run_id, "rejected.customer", star.rejected_customer(dims.customer_profiles)
     )
@@ -217,16 +224,10 @@ def load_dds(
         run_id, "rejected.product", star.rejected_product(dims.product_profiles)
     )
     counts["rejected.order"] = catalog.write(run_id, "rejected.order", star.rejected_order(tagged))
+    catalog.write(run_id, REJUDGE, quality.rejected(tagged).select("order_id", quality.REASONS))
     return counts
 
 
-def integrity_any_null(columns: list[str]) -> F.Column:
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
 def full_warehouse_rebuild(
     spark: SparkSession,
     catalog: TableCatalog,
@@ -255,7 +256,7 @@ def full_warehouse_rebuild(
             as_of,
         )
     )
-    catalog.publish(run_id, counts)
+    catalog.publish(run_id)
     return counts
 
 

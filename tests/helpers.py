@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from ledgerloom.schemas import EXPORT_FIELDS
+
 LANDED_TABLES = ["sales_feed", "feed_files", "holiday_list"]
 
 
@@ -46,3 +48,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], *, limit: int =
         f"rows differ: {len(actual)} actual vs {len(expected)} expected\n"
         f"missing: {missing}\nextra: {extra}"
     )
+
+
+FEED_SCHEMA = ", ".join(f"{f} string" for f in EXPORT_FIELDS) + ", load_file string, line_no int"
+
+
+def register_line(file, number, invoice, branch="A", price="10.00", quantity="1", date="1/2/2019", rating="5.0", payment="Cash", time="10:00", tax="0.5000"):
+    """A made-up register line; its tax is 5% of the price."""
+    fields = dict(
+        invoice_id=invoice, branch=branch, city="Town", customer_type="Member", gender="Female", product_line="Bakery",
+        unit_price=price, quantity=quantity, tax_5pct=tax, total=None, date=date, time=time, payment=payment,
+        cogs=None, gross_margin_pct=None, gross_income=None, rating=rating,
+    )
+    return (*(fields[f] for f in EXPORT_FIELDS), file, number)

@@ -11,19 +11,10 @@ import pytest
 from ledgerloom import jobs
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import daily_star, incremental
-from ledgerloom.schemas import EXPORT_FIELDS
-
-DELIVERIES = "delivery_id long, load_file string, store_code string, business_date date, delivered_at timestamp_ntz, row_count int"
 
+from .helpers import FEED_SCHEMA, register_line as line
 
-def line(file, number, invoice, branch="A", price="10.00", quantity="1", date="1/2/2019", rating="5.0", payment="Cash"):
-    """A made-up register line; its tax is 5% of the price."""
-    fields = dict(
-        invoice_id=invoice, branch=branch, city="Town", customer_type="Member", gender="Female", product_line="Bakery",
-        unit_price=price, quantity=quantity, tax_5pct="0.5000", total=None, date=date, time="10:00", payment=payment,
-        cogs=None, gross_margin_pct=None, gross_income=None, rating=rating,
-    )
-    return (*(fields[f] for f in EXPORT_FIELDS), file, number)
+DELIVERIES = "delivery_id long, load_file string, store_code string, business_date date, delivered_at timestamp_ntz, row_count int"
 
 
 LINES = [
@@ -40,11 +31,10 @@ LINES = [
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    schema = ", ".join(f"{f} string" for f in EXPORT_FIELDS) + ", load_file string, line_no int"
     at = [("f1", 3, 8), ("f1", 3, 9), ("f2", 4, 8), ("f1", 6, 8), ("f2", 6, 8), ("f3", 7, 8), ("empty", 8, 8)]
     rows = [(i, f, "A", None, dt.datetime(2019, 1, day, hour), None) for i, (f, day, hour) in enumerate(at)]
     # Rows may be repeated in the landed feed.
-    feed = spark.createDataFrame(LINES + LINES[:2], schema)
+    feed = spark.createDataFrame(LINES + LINES[:2], FEED_SCHEMA)
     return feed, spark.createDataFrame(rows, DELIVERIES), cal.build_calendar(spark)
 
 

@@ -48,7 +48,8 @@ def test_reruns_replace_the_quarantine_and_an_unusable_feed_loads(spark, small_d
     for part, quarantined in ((screened, True), (clean, False), (bad, True)):
         run_id = catalog.new_run()
         counts = loads.load_nds(catalog, run_id, part)
-        catalog.publish(run_id, counts)
+        catalog.publish(run_id)
+        assert os.path.exists(catalog.run_path(run_id, loads.QUARANTINE)) == quarantined
         assert (catalog.read(loads.QUARANTINE).count() > 0) == quarantined == (counts[loads.QUARANTINE] > 0)
     assert catalog.read("nds.order").count() == catalog.read("nds.city").count() == 0
 
