@@ -28,6 +28,7 @@ from ledgerloom.plans import maintenance
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import reports
 from ledgerloom.plans import star
+from ledgerloom.plans import tracing
 from ledgerloom.sources.feed import (
     read_feed_files,
     read_holiday_list,
@@ -501,6 +502,11 @@ def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.repair_quarantine(catalog, sales_feed(spark, data_dir))
 
 
+def trace_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every feed line ended up, why, and the revenue counted from it."""
+    return tracing.trace_lines(stored_screened_feed(spark, data_dir), build_calendar(spark, data_dir), star.DEFAULT_AS_OF)
+
+
 def rejudge_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected orders that became facts once the run date and the calendar moved on."""
     catalog = _catalog(spark, "warehouse")
