@@ -25,6 +25,7 @@ from ledgerloom.plans import forecast
 from ledgerloom.plans import incremental
 from ledgerloom.plans import loads
 from ledgerloom.plans import maintenance
+from ledgerloom.plans import merging
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import reports
 from ledgerloom.plans import star
@@ -493,12 +494,23 @@ def load_dds(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.counts_frame(spark, counts)
 
 
-def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales recovered from the quarantine of a loaded store and added to its orders."""
+def _published_store(spark: SparkSession, data_dir: str) -> TableCatalog:
+    """A fresh catalog with the feed's normalized store."""
     catalog = _catalog(spark, "warehouse")
     run_id = catalog.new_run()
     loads.load_nds(catalog, run_id, stored_screened_feed(spark, data_dir))
     catalog.publish(run_id)
+    return catalog
+
+
+def merge_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that disappear from the store once labels that differ in case or outer spaces are merged."""
+    return merging.merge_labels(_published_store(spark, data_dir))
+
+
+def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales recovered from the quarantine of a loaded store and added to its orders."""
+    catalog = _published_store(spark, data_dir)
     return corrections.repair_quarantine(catalog, sales_feed(spark, data_dir))
 
 
