@@ -2,14 +2,16 @@
 
 Texts are cut into pre-tokens.  The documents of a task are gathered into blocks
 that each keep a list of distinct words and, for every document, the positions of
-its words in that list.  The lists are exploded and shuffled by word, so all places
-of a word meet and it is encoded once.  The ids go back to their blocks, where
-each document is put together again by position.
+its words in that list.  The lists are cut up by a hash of the word and shuffled, so
+all places of a word meet and it is encoded once.  The ids go back to their blocks,
+where each document is put together again by position.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pickle
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -20,10 +22,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_tokens import SPLIT_PATTERN, encoding, read_ranks, token_ranks
+from ledgerloom.llm.byte_tokens import SPLIT_PATTERN, encoding, read_ranks, tokens_by_rank
 
 PLACED_SCHEMA = "block long, doc_id long, n_words long, places binary"
 ENCODED_SCHEMA = "doc_id long, ids binary"
+MOST_KNOWN = 2_000_000  # words that a task remembers at a time
 
 
 def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[int, list[str], list[tuple]]]:
@@ -51,43 +54,88 @@ def blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[
         yield name(), list(words), docs
 
 
-def encode_corpus(docs: DataFrame, rank_file: bytes, *, block_chars: int = 12_000_000) -> DataFrame:
+def dealt(words: list[str], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that each word is dealt to, and the order that lists the words part by part."""
+    part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), dtype=np.int64, count=len(words))
+    return part, np.argsort(part, kind="stable")
+
+
+def _packed(*columns: array | np.ndarray | bytes) -> bytes:
+    return zstandard.compress(pickle.dumps([c if isinstance(c, bytes) else c.tobytes() for c in columns]))
+
+
+def _unpacked(held: bytes) -> list[bytes]:
+    return pickle.loads(zstandard.decompress(held))
+
+
+def encode_corpus(docs: DataFrame, rank_file: bytes, *, block_chars: int = 8_000_000, parts: int | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of every document.
 
     A null text counts as empty and has no ids; repeated rows are encoded as
-    often as they occur.
+    often as they occur.  Words are dealt to ``parts`` tasks by their hash (by
+    default as many as there are shuffle partitions); a block sends all its words
+    of one part in one compressed row, and gets their ids back the same way.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, words, _ in blocks(batches, block_chars):
-            yield pd.DataFrame({"block": [name], "words": [words]})
+            part, order = dealt(words, parts)
+            rows = []
+            for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(some):
+                    held = [words[i] for i in some]
+                    rows.append((name, part[some[0]], _packed(array("I", map(len, held)), "".join(held).encode())))
+            yield pd.DataFrame(rows, columns=["block", "part", "words"])
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3).compress
-        for name, _, held in blocks(batches, block_chars):
+        for name, words, held in blocks(batches, block_chars):
+            order = dealt(words, parts)[1]
+            place = np.empty(len(words), dtype="<u4")
+            place[order] = np.arange(len(words))
             ids = pd.array([d for d, _ in held], dtype="Int64")
-            yield pd.DataFrame({"block": name, "doc_id": ids, "n_words": [len(p) for _, p in held], "places": [pack(p.tobytes()) for _, p in held]})
+            placed = [pack(place[np.frombuffer(p, dtype=np.uint32)].tobytes()) for _, p in held]
+            yield pd.DataFrame({"block": name, "doc_id": ids, "n_words": [len(p) for _, p in held], "places": placed})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_word, done = encoding(rank_file).encode_ordinary, {}
+        encode_word, known = encoding(rank_file).encode_ordinary, {}
         for batch in batches:
-            ids = []
-            for word in batch["word"]:
-                if word not in done:
-                    done[word] = array("I", encode_word(word)).tobytes()
-                ids.append(done[word])
-            yield pd.DataFrame({"block": batch["block"], "place": batch["place"], "ids": ids})
-
-    def assemble(held: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+            coded = []
+            for held in batch["words"]:
+                sizes, text = _unpacked(held)
+                text, start, many, ids = text.decode(), 0, array("I"), array("I")
+                for size in np.frombuffer(sizes, dtype=np.uint32).tolist():
+                    word = text[start : start + size]
+                    start += size
+                    found = known.get(word)
+                    if found is None:
+                        if len(known) >= MOST_KNOWN:
+                            known.clear()
+                        found = known[word] = encode_word(word)
+                    many.append(len(found))
+                    ids.extend(found)
+                coded.append(_packed(many, ids))
+            yield pd.DataFrame({"block": batch["block"], "part": batch["part"], "ids": coded})
+
+    def assemble(held: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
-        ids = np.empty(len(words), dtype=object)
-        ids[words["place"].to_numpy()] = words["ids"].to_numpy()
-        texts = [b"".join(ids[np.frombuffer(unpack(p), dtype="<u4")]) if n else b"" for p, n in zip(held["places"], held["n_words"])]
-        return pd.DataFrame({"doc_id": held["doc_id"].astype("Int64"), "ids": texts})
+        found = [_unpacked(c) for c in coded.sort_values("part")["ids"]]
+        many = np.frombuffer(b"".join(m for m, _ in found), dtype=np.uint32).astype(np.int64)
+        ids, starts = np.frombuffer(b"".join(i for _, i in found), dtype="<u4"), np.cumsum(many) - many
+
+        def of(places: bytes, n_words: int) -> bytes:
+            if not n_words:
+                return b""
+            place = np.frombuffer(unpack(places), dtype="<u4")
+            sizes = many[place]
+            return ids[np.arange(sizes.sum()) + np.repeat(starts[place] - np.cumsum(sizes) + sizes, sizes)].tobytes()
 
-    words = texts.mapInPandas(lists, "block long, words array<string>").select("block", F.posexplode("words").alias("place", "word"))
-    encoded = words.repartition("word").mapInPandas(encode, "block long, place int, ids binary")
+        return pd.DataFrame({"doc_id": held["doc_id"].astype("Int64"), "ids": list(map(of, held["places"], held["n_words"]))})
+
+    words = texts.mapInPandas(lists, "block long, part int, words binary")
+    encoded = words.repartition(parts, "part").mapInPandas(encode, "block long, part int, ids binary")
     placed = texts.mapInPandas(places, PLACED_SCHEMA)
     return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(assemble, ENCODED_SCHEMA)
 
@@ -96,10 +144,9 @@ def decode_corpus(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``encoded`` with the bytes that its ids stand for, as ``decoded``; null ids stay null."""
 
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in token_ranks(rank_file).items()}
-        for batch in batches:
-            yield pd.Series([None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())) for ids in batch], dtype=object)
+    def decode(batch: pd.Series) -> pd.Series:
+        token = tokens_by_rank(rank_file).__getitem__
+        return pd.Series([None if ids is None else b"".join(map(token, np.frombuffer(ids, dtype="<u4").tolist())) for ids in batch], dtype=object)
 
     return encoded.withColumn("decoded", decode("ids"))
 

@@ -28,6 +28,11 @@ def token_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, BytesIO(rank_file))}
 
 
+@lru_cache(maxsize=4)
+def tokens_by_rank(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in token_ranks(rank_file).items()}
+
+
 @lru_cache(maxsize=4)
 def encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(rank_file), special_tokens={})
