@@ -123,19 +123,21 @@ class MultiIndex:
 
         return assign
 
-    def search(self, queries: DataFrame, *, k: int = 10, scan_share: float = 0.4, least_rows: int = 2000, block_rows: int = 4096) -> DataFrame:
+    def search(self, queries: DataFrame, *, k: int = 10, scan_share: float | None = None, block_rows: int = 4096) -> DataFrame:
         """The ``k`` nearest rows found for each query, as query_id, rank, vec_id and score.
 
         ``queries`` has vec_id and embedding; a query never finds its own id.
         ``scan_share`` is the share of all rows that the visited cells must
-        hold, ``least_rows`` the smallest number of rows to visit.  Queries are sent to the index in
-        blocks of about ``block_rows``, so what is broadcast stays bounded.
+        hold, by default that of ``measured_share``.  Queries are sent to the
+        index in blocks of about ``block_rows``, so what is broadcast stays bounded.
         Equal distances are ranked by the smaller vec_id.
         """
         spark = queries.sparkSession
         if not self.rows:
             return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-        walked = materialize(queries.mapInPandas(self._walk(max(k + 1, least_rows, scan_share * self.rows)), "vec_id long, embedding array<double>, radius double"), "multi-index-queries")
+        if scan_share is None:
+            scan_share = self.measured_share(queries, k=k)
+        walked = materialize(queries.mapInPandas(self._walk(max(k + 1, scan_share * self.rows)), "vec_id long, embedding array<double>, radius double"), "multi-index-queries")
         blocks = max(1, -(-walked.count() // block_rows))
         found = []
         for block in range(blocks):
@@ -152,6 +154,26 @@ class MultiIndex:
             .select("query_id", "rank", "vec_id", "score")
         )
 
+    def measured_share(self, queries: DataFrame, *, k: int = 10, wanted: float = 0.97, sample_queries: int = 200) -> float:
+        """The share of rows to visit so that ``wanted`` of all neighbours are found.
+
+        Measured on the true neighbours of at most ``sample_queries`` queries,
+        chosen by a hash of their id: a neighbour is found once the cells up to
+        its own have been visited.
+        """
+        some = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries), "sample-queries")
+        true = self.search(some, k=k, scan_share=1.0).join(self.table.select("vec_id", "cell"), "vec_id")
+        cells = true.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).withColumnRenamed("query_id", "vec_id")
+        needed: list[float] = []
+        for row in some.join(cells, "vec_id").collect():
+            x = np.array([row["embedding"]])
+            first, second = (squared_distances(p, c)[0] for p, c in zip((x[:, : self.half], x[:, self.half :]), self.codebooks))
+            apart = (first[:, None] + second).ravel()
+            order = np.argsort(apart)
+            visited = np.cumsum(self.sizes[order])
+            needed += [visited[np.searchsorted(apart[order], apart[cell], side="right") - 1] / self.rows for cell in row["cells"]]
+        return float(np.quantile(needed, wanted)) if needed else 1.0
+
     def _walk(self, wanted: float):
         codebooks, half, sizes = self.codebooks, self.half, self.sizes.reshape(len(self.codebooks[0]), -1)
 
