@@ -26,3 +26,11 @@ def test_unrelated_documents_with_one_id_all_stay(spark):
     rows = [(1, first), (1, second), (1, first), (2, second), (3, first), (4, "a text of its own"), (None, first)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, first), (1, first), (1, second), (4, "a text of its own")]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "a"), (1, "a text of its own", "b"), (2, text, "c")], "doc_id long, text string, fingerprint string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, "a text of its own", "b"), (1, text, "a")]
+    assert corpus_pipeline.redact_personal_data(spark, docs, "").columns == docs.columns

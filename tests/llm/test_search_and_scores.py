@@ -77,7 +77,7 @@ def test_nearest_vectors(spark):
     rows += [(700 + i, random_points[3].tolist(), None) for i in range(3)]
     odd = [(800, None, None), (801, [0.0] * 8, None), (802, [None] * 8, None), (803, [float("nan")] * 8, None), (804, [1.0], None), (None, [1.0] * 8, None), (3, random_points[3].tolist(), None)]
     vectors = multi_index.usable_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, cell string"))
-    found = multi_index.MultiIndex(vectors).search(vectors.where("vec_id % 50 = 3"), k=4).collect()
+    found = multi_index.MultiIndex(vectors).search(vectors.where("vec_id % 50 = 3"), k=4, scan_share=1.0).collect()
     ids, points = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     for q in range(3, 600, 50):
         apart = np.sqrt(((points - points[q]) ** 2).sum(1))
@@ -85,6 +85,20 @@ def test_nearest_vectors(spark):
         assert [(r["vec_id"], pytest.approx(r["score"])) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == wanted
 
 
+def test_most_rows_are_skipped_and_most_neighbours_found(spark):
+    random_points = np.random.default_rng(2)
+    points = random_points.normal(size=(40, 16))[random_points.integers(40, size=3000)] + random_points.normal(size=(3000, 16)) * 0.2
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    index, queries = multi_index.MultiIndex(vectors, codebook_size=24), vectors.where("vec_id % 20 = 0")
+    assert index.measured_share(queries) < 0.5
+    found = {(r["query_id"], r["vec_id"]) for r in index.search(queries).collect()}
+    true = set()
+    for q in range(0, 3000, 20):
+        apart = ((points - points[q]) ** 2).sum(1)
+        true |= {(q, int(i)) for i in np.argsort(apart)[1:11]}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert keyword_search.search(docs, docs).count() == score_texts(docs).count() == 0
