@@ -17,13 +17,19 @@ from ledgerloom.sources.tables import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the lexicon, learned from ``labels``, doesn't reject."""
+    """Documents that the lexicon, learned from ``labels``, doesn't reject.
+
+    A null text counts as empty; repeated rows share one decision.
+    """
     lexicon = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(lexicon.score("text") < 0.5)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of good quality by the classifier learned from ``labels``."""
+    """Documents of good quality by the classifier learned from ``labels``.
+
+    A null text counts as empty; repeated rows share one decision.
+    """
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(model.score("text") >= 0.5)
 
@@ -40,19 +46,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     single = docs.join(kept.where(~F.col("repeated")).select("doc_id"), "doc_id", "left_semi")
     # Rows that share a doc_id are told apart by their fingerprints.
     shared = materialize(kept.where("repeated").select("doc_id", "fingerprint"), "shared-ids")
-    several = docs.join(shared, "doc_id", "left_semi").withColumn("fingerprint", simhash.fingerprints("text"))
-    several = several.join(shared, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    mark = " ".join(["fingerprint", *docs.columns])  # a name that no column has
+    several = docs.join(shared, "doc_id", "left_semi").withColumn(mark, simhash.fingerprints("text"))
+    several = several.join(shared.withColumnRenamed("fingerprint", mark), ["doc_id", mark], "left_semi").dropDuplicates(["doc_id", mark])
     return single.select(docs.columns).union(several.select(docs.columns)).union(docs.where(F.col("doc_id").isNull()))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data and the terms that reveal it replaced in their texts."""
+    """All documents, with personal data and the terms that reveal it replaced in their texts.
+
+    Repeated rows all stay, and ``n_chars``, where there is such a column, follows the new text.
+    """
     cleaned = privacy.sanitise(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of sequences of 2048 tokens that hold the corpus's mixture of sources."""
+    """Pieces of sequences of 2048 tokens that hold the corpus's mixture of sources.
+
+    A null text counts as empty and is packed as its end id; repeated rows are all packed.
+    """
     return packing.pack(docs, read_ranks())
 
 
