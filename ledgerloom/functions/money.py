@@ -16,11 +16,3 @@ def sales_price_exact(unitprice: Column, quantity: Column) -> Column:
 def narrow(value: Column, target: T.DecimalType) -> Column:
     """Narrow an exact amount to its stored type; NULL when it overflows."""
     return value.try_cast(target)
-
-
-def sales_price(unitprice: Column, quantity: Column) -> Column:
-    return narrow(sales_price_exact(unitprice, quantity), PRICE)
-
-
-def sales_total(salesprice_exact: Column, tax: Column) -> Column:
-    return narrow(salesprice_exact + tax, AMOUNT)

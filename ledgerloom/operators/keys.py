@@ -110,14 +110,6 @@ def _ranged_ids(
     )
 
 
-def extract_dimension(
-    df: DataFrame, columns: Sequence[str], id_col: str, *, rows: int | None = None
-) -> DataFrame:
-    """Distinct values of ``columns`` keyed by their dense rank in that order."""
-    distinct = df.select(*columns).distinct()
-    return assign_dense_ids(distinct, id_col, list(columns), rows=rows)
-
-
 def dense_rank_of(
     df: DataFrame, source_col: str, id_col: str, *, rows: int | None = None
 ) -> DataFrame:

@@ -29,13 +29,6 @@ def any_null(columns: Sequence[str]) -> Column:
     return cond
 
 
-def null_columns(columns: Sequence[str]) -> Column:
-    """Array of the names of the columns that are NULL in the row."""
-    return F.array_compact(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    )
-
-
 def accepted(df: DataFrame, column: str = REASONS) -> DataFrame:
     return df.where(F.size(column) == 0)
 

@@ -189,6 +189,16 @@ def read_nds(catalog: TableCatalog, run_id: str | None = None) -> dict[str, Data
     return {name: catalog.run_table(run_id, f"nds.{name}") for name in NDS_WRITE_ORDER}
 
 
+def read_star_view(catalog: TableCatalog) -> DataFrame:
+    """The published star with readable labels, as every function of ``plans.reports`` takes it.
+
+    A dashboard then reads the fact and its dimensions instead of loading the feed.
+    """
+    dims = {name: catalog.read(f"dds.dim_{name}") for name in ("branch", "customer", "product", "paymenttype", "calendar")}
+    profiles = {"customer_profiles": dims["customer"], "product_profiles": dims["product"]}
+    return star.star_view_from_tables(catalog.read("dds.fact_order"), star.StarDimensions(**dims, **profiles, sizes={}))
+
+
 def load_dds(
     catalog: TableCatalog,
     run_id: str,

@@ -24,10 +24,6 @@ def _sum(col: str, target: T.DecimalType = MONEY_SUM) -> F.Column:
     return F.sum(col).cast(target)
 
 
-def _share(part: str, whole: str) -> F.Column:
-    return (F.col(part).cast("double") / F.col(whole).cast("double")).alias("share")
-
-
 def hourly_sales_profile(star: DataFrame) -> DataFrame:
     """Lines and revenue by ISO weekday and hour of day (wall clock)."""
     return star.groupBy(F.col("day"), F.hour("dt").alias("hour")).agg(

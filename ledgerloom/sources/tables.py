@@ -23,17 +23,6 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` in one folder per partition value; a rerun replaces only
     the partitions it writes (dynamic partition overwrite).

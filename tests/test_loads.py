@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
-from ledgerloom.plans import loads
+from ledgerloom.plans import loads, reports
 from ledgerloom.plans import normalized as nds
 from ledgerloom.plans import reference_sql as ref
 from ledgerloom.sources.catalog import TableCatalog
@@ -31,6 +31,10 @@ def test_full_rebuild_counts_and_integrity(spark, small_dir, scratch_dir):
     # Published tables read back equal to the job results.
     assert_same_rows(spark_rows(catalog.read("dds.fact_order")), duckdb_rows(small_dir, ref.FACT_ORDER_SQL))
 
+    # A report over the published star equals the one built from the feed.
+    report = reports.daily_sales_by_branch(loads.read_star_view(catalog))
+    assert_same_rows(spark_rows(report), duckdb_rows(small_dir, ref.DAILY_SALES_BY_BRANCH_SQL))
+
     # A rerun publishes a new run that replaces the first, table by table.
     first = {r["table_name"]: r["run_id"] for r in catalog.current()}
     # Without a date, sales up to now are accepted.
