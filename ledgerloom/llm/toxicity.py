@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.labelled import fit_logistic, fold_of, labelled_sample, probability
 from ledgerloom.sources.tables import materialize
 
-#: Cyrillic and Greek letters, digits and signs, and the Latin letters they pass for.
-LOOKALIKES = dict(zip("авекмнорстухіѕјԁɡαβεικνορτυχ0134578@$!|", "abekmhopctyxisjdgabeikvoptuxoieastba" + "sil"))
+#: Cyrillic and Greek letters, digits and signs, each before the Latin letter it passes for.
+LOOKALIKES = dict(
+    pair
+    for pair in "аa вb еe кk мm нh оo рp сc тt уy хx іi ѕs јj ԁd ɡg αa βb εe ιi κk νv οo ρp τt υu χx 0o 1i 3e 4a 5s 7t 8b @a $s !i |l".split()
+)
 #: Characters that end a word.
 BREAKS = "\t\n\x0b\x0c\r\"#%&'()*+,-./:;<=>?[\\]^_`{}~«»“”‘’„…–—\xa0"
 FOLDS = str.maketrans(LOOKALIKES | dict.fromkeys(BREAKS, " ") | dict.fromkeys("​‌‍⁠﻿\xad", ""))
