@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import types as T
 
-from ledgerloom.schemas import AMOUNT, PRICE
-
 
 def sales_price_exact(unitprice: Column, quantity: Column) -> Column:
     """unitprice x quantity at full width, decimal(31,2)."""
