@@ -83,7 +83,7 @@ def test_a_stopped_refresh_shows_nothing(spark, scratch_dir, inputs, monkeypatch
     feed, deliveries, calendar = inputs
     store = incremental.IncrementalStore(spark, scratch_dir)
     incremental.run_incremental(store, feed, deliveries)
-    monkeypatch.setattr(daily_star, "_daily_sales", lambda *a: 1 / 0)
+    monkeypatch.setattr(daily_star, "daily_sales", lambda *a: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         daily_star.refresh_star(store, calendar)
     monkeypatch.undo()
