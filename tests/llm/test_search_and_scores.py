@@ -104,3 +104,31 @@ def test_empty_tables(spark):
     assert keyword_search.search(docs, docs).count() == score_texts(docs).count() == 0
     vectors = multi_index.usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"))
     assert multi_index.MultiIndex(vectors).search(vectors).count() == 0
+
+
+def test_search_skips_blocks_and_ranks_equal_texts_by_id(monkeypatch):
+    """One shard and many shards agree bit for bit, and postings after the pivot are mostly skipped."""
+    chosen = np.random.default_rng(5)
+    # Every document has common words; a few neighbours share the rare ones.
+    bags = [collections.Counter(chosen.integers(0, 30, size=60).tolist()) for _ in range(1000)]
+    for i in range(300, 340):
+        bags[i].update(range(30, 40))
+    bags[900] = bags[320]
+    terms, weights = np.arange(39, -1, -1), np.append(np.linspace(9, 8, 10), np.linspace(0.05, 0.01, 30))
+    read = []
+    add = keyword_search.Shard._add
+    monkeypatch.setattr(keyword_search.Shard, "_add", lambda self, scores, starts, sizes, factors: read.append(sizes.sum()) or add(self, scores, starts, sizes, factors))
+
+    def found(size):
+        best = []
+        for start in range(0, 1000, size):
+            part = bags[start : start + size]
+            shard = keyword_search.Shard.build(list(range(start, start + len(part))), part, [b.total() for b in part], 40, 60.0)
+            best = shard.search(terms, weights, 305, best, 10)
+        return best, len(shard.docs)
+
+    whole, postings = found(1000)
+    assert sum(read) < 0.7 * postings
+    assert found(70)[0] == found(333)[0] == whole and len(whole) == 10 and 305 not in [d for _, d in whole]
+    plain = [(-sum(w * b[t] * 2.2 / (b[t] + 1.2 * (0.25 + 0.75 * b.total() / 60)) for t, w in zip(terms.tolist(), weights)), i) for i, b in enumerate(bags) if i != 305]
+    assert [(pytest.approx(s), d) for s, d in sorted((round(s, 9), d) for s, d in plain)[:10]] == whole
