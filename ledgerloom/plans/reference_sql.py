@@ -10,6 +10,8 @@ are not the production path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 DECIMAL_TEXT = r"-?[0-9]+(\.[0-9]+)?"
 
 # Shared chain: typing, screening, the normalized store, calendar, dimensions
@@ -78,6 +80,19 @@ def feed_chain(source: str = "sales_feed", carry: str = "") -> str:
     )
 
 
+def _calendar_row(day: dt.date) -> str:
+    year, week, weekday = day.isocalendar()
+    return f"({day:%Y%m%d}, DATE '{day}', '{day}', {weekday}, {week}, {day.month}, {year}, {int(weekday < 6)}, {int(weekday > 5)})"
+
+
+# The loaded quarter as Python's own calendar gives it; only the holidays come from a table.
+CALENDAR = f"""calendar AS MATERIALIZED (
+  SELECT c.*, CAST(c.id IN (SELECT holiday_key FROM holiday_list WHERE holiday_key IS NOT NULL) AS INTEGER) AS holiday
+  FROM (VALUES {", ".join(_calendar_row(dt.date(2019, 1, 1) + dt.timedelta(days=n)) for n in range(89))})
+    AS c(id, date, ansi_date, day, week_number, month, year, work_day, weekend)
+),
+"""
+
 WAREHOUSE_CTES = "WITH " + feed_chain() + r""",
 city AS (
   SELECT CAST(row_number() OVER (ORDER BY city) - 1 AS BIGINT) AS city_id, city
@@ -138,21 +153,7 @@ nds_order AS MATERIALIZED (
   JOIN product_n p USING (productline, unitprice)
   JOIN paymenttype t USING (paymenttype)
 ),
-calendar AS MATERIALIZED (
-  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS id,
-         CAST(d AS DATE) AS date,
-         strftime(d, '%Y-%m-%d') AS ansi_date,
-         CAST(isodow(d) AS INTEGER) AS day,
-         CAST(week(d) AS INTEGER) AS week_number,
-         CAST(month(d) AS INTEGER) AS month,
-         CAST(isoyear(d) AS INTEGER) AS year,
-         CAST(isodow(d) <= 5 AS INTEGER) AS work_day,
-         CAST(isodow(d) >= 6 AS INTEGER) AS weekend,
-         CAST(CAST(strftime(d, '%Y%m%d') AS INTEGER) IN
-              (SELECT holiday_key FROM holiday_list WHERE holiday_key IS NOT NULL) AS INTEGER) AS holiday
-  FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2019-03-30', INTERVAL 1 DAY) AS s(d)
-),
-dim_branch AS (
+""" + CALENDAR + r"""dim_branch AS (
   SELECT CAST(row_number() OVER (ORDER BY b.branch_id) - 1 AS BIGINT) AS id, b.branch_id, b.branch, c.city
   FROM branch b LEFT JOIN city c USING (city_id)
 ),
