@@ -1,7 +1,7 @@
 """Key lookups between a large table and a keyed table.
 
-A keyed side is broadcast only after its row count is checked against a
-bound; a larger side falls back to a shuffled join, which adaptive execution
+A keyed side is broadcast only after its rows and bytes are checked against
+bounds; a larger side falls back to a shuffled join, which adaptive execution
 may still turn into a broadcast once it has measured the real size.
 """
 
@@ -16,21 +16,36 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.count() <= max_rows
+# Bytes it may hold: its texts in UTF-8, and 16 for every value.
+DEFAULT_BROADCAST_BYTES = 256 * 1024**2
+# Up to this many counted rows, labels of usual length can't come near the bytes, so texts aren't measured.
+UNMEASURED_ROWS = 50_000
+
+
+def within_size(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("long") for c, kind in df.dtypes if kind == "string"]
+    length = sum(texts, F.lit(16 * len(df.columns)).cast("long"))
+    rows, size = df.agg(F.count("*"), F.sum(length)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *, rows: int | None = None
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    *,
+    rows: int | None = None,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """``df`` with a broadcast hint when its size is proven small enough.
 
-    ``rows`` is a row count already known to the caller; without it the
-    table is counted.
+    ``rows`` is a row count already known to the caller; it saves measuring a
+    table that is far too large or has few rows.
     """
-    small = rows <= max_rows if rows is not None else within_rows(df, max_rows)
-    return F.broadcast(df) if small else df
+    if rows is not None and rows > max_rows:
+        return df
+    few = rows is not None and rows <= UNMEASURED_ROWS
+    return F.broadcast(df) if few or within_size(df, max_rows, max_bytes) else df
 
 
 def lookup_key(

@@ -119,7 +119,7 @@ def test_calendar_agrees_with_python(spark):
 
 
 def test_lookup_operators(spark):
-    from ledgerloom.operators.lookup import bounded_broadcast, flatten_lookup, swap_dimension_key, within_rows
+    from ledgerloom.operators.lookup import bounded_broadcast, flatten_lookup, swap_dimension_key, within_size
 
     orders = spark.createDataFrame([(1, 1000), (2, 1001), (3, 1005)], "order_id long, branch_id long")
     dim = spark.createDataFrame([(0, 1000, "A"), (1, 1001, "B")], "id long, branch_id long, branch string")
@@ -132,5 +132,10 @@ def test_lookup_operators(spark):
     lookup = spark.createDataFrame([(1000, "Alpha")], "branch_id long, city string")
     flat = flatten_lookup(orders, lookup, "branch_id")
     assert flat.columns == ["order_id", "city"]
-    assert within_rows(lookup, 1) and not within_rows(orders, 2)
+    assert within_size(lookup, 1) and not within_size(orders, 2)
     assert bounded_broadcast(orders, 2, rows=3) is orders
+    # Few rows with long labels are no small table; nulls and an empty table are.
+    labels = spark.createDataFrame([("é" * 500,), (None,)], "`city.name` string")
+    assert within_size(labels, 5, 1032) and not within_size(labels, 5, 1031)
+    assert bounded_broadcast(labels, max_bytes=1000) is labels and bounded_broadcast(labels, rows=60_000, max_bytes=1000) is labels
+    assert within_size(labels.limit(0), 0, 0)
