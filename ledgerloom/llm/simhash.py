@@ -74,7 +74,8 @@ def similar_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
     hubs = indexed.groupBy("variant", "rest").agg(F.min("fingerprint").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    stars = indexed.join(hubs, ["variant", "rest"]).where((F.col("fingerprint") != F.col("hub")) & near("fingerprint", "hub"))
+    # Size estimates leave out that each row is repeated for its 64 signatures, so such a side must never be broadcast.
+    stars = indexed.join(hubs.hint("merge"), ["variant", "rest"]).where((F.col("fingerprint") != F.col("hub")) & near("fingerprint", "hub"))
     stars = materialize(stars.select("fingerprint", "hub").distinct(), "simhash-stars")
     grouped = prints.join(connected_components(stars).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = materialize(grouped.select("fingerprint", F.coalesce("component", "fingerprint").alias("group")), "simhash-groups")
@@ -82,7 +83,7 @@ def similar_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     right = grouped.select("*", signatures.alias("variant", "rest")).alias("b")
     same = (F.col("a.variant") == F.col("b.variant")) & (F.col("a.rest") == F.col("b.rest"))
     apart = (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.col("a.group") != F.col("b.group"))
-    links = left.join(right, same & apart & near("a.fingerprint", "b.fingerprint"))
+    links = left.join(right.hint("merge"), same & apart & near("a.fingerprint", "b.fingerprint"))
     return stars.toDF("a", "b").union(links.select("a.group", "b.group")).union(grouped.where("fingerprint != group"))
 
 

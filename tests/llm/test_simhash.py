@@ -75,3 +75,9 @@ def test_rows_without_ids_repeated_rows_and_an_empty_table(spark):
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in got) == [("4", "4"), ("4", "4"), ("None", "4"), ("None", "None")]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_signatures_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(1,), (2,), (1 << 40,)], "fingerprint long")
+    plan = similar_pairs(prints, 4)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
