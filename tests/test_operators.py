@@ -14,7 +14,8 @@ from ledgerloom.operators import integrity
 from ledgerloom.operators.keys import assign_dense_ids, continue_ids
 from ledgerloom.operators.quality import exclude_rows, reasons
 from ledgerloom.plans import calendar as cal
-from ledgerloom.schemas import AMOUNT, PRICE
+from ledgerloom.plans.normalized import screen, typed_feed
+from ledgerloom.schemas import AMOUNT, PRICE, RAW_FEED_SCHEMA
 
 
 def test_exclude_rows_null_safe(spark):
@@ -139,3 +140,9 @@ def test_lookup_operators(spark):
     assert within_size(labels, 5, 1032) and not within_size(labels, 5, 1031)
     assert bounded_broadcast(labels, max_bytes=1000) is labels and bounded_broadcast(labels, rows=60_000, max_bytes=1000) is labels
     assert within_size(labels.limit(0), 0, 0)
+
+
+def test_sale_time_is_parsed_once(spark):
+    raw = spark.range(1).select(*(F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in RAW_FEED_SCHEMA))
+    plan = screen(typed_feed(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_make_timestamp_ntz") == 1
