@@ -146,3 +146,10 @@ def test_sale_time_is_parsed_once(spark):
     raw = spark.range(1).select(*(F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in RAW_FEED_SCHEMA))
     plan = screen(typed_feed(raw))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("try_make_timestamp_ntz") == 1
+
+
+def test_reasons_are_built_for_rejected_rows_only(spark):
+    rows = spark.createDataFrame([(1, -1), (None, 5), (-1, -1), (None, -1)], "a int, b int")
+    tagged = rows.select("a", "b", reasons([("low_b", F.col("b") < 0), ("low_a", F.col("a") < 0)]).alias("found"))
+    assert [r["found"] for r in tagged.collect()] == [["low_b"], [], ["low_a", "low_b"], ["low_b"]]
+    assert "ELSE [] END" in tagged._jdf.queryExecution().optimizedPlan().toString()
