@@ -48,11 +48,10 @@ def dual_coordinate_descent(texts: list[np.ndarray], labels: np.ndarray, ratios:
     sign = np.where(labels == 1, 1.0, -1.0)
     caps = cost * len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1))[labels]
     weights, alphas = np.zeros(len(ratios) + 1), np.zeros(len(labels))
-    rows = [unit(grams, ratios) for grams in texts]
     random = np.random.default_rng(seed)
     for _ in range(passes):
-        for i in random.permutation(len(rows)):
-            grams, values = rows[i]
+        for i in random.permutation(len(texts)):
+            grams, values = unit(texts[i], ratios)  # kept for all texts, the values would take twice their n-grams' memory
             slope = sign[i] * (weights[grams] @ values + weights[-1]) - 1
             changed = min(max(alphas[i] - slope / 2, 0.0), caps[i])  # a row's squared length is 2
             if changed != alphas[i]:
@@ -116,8 +115,10 @@ def train(docs: DataFrame, labels: DataFrame, *, rows: int = 8000) -> QualityMod
         for batch in batches:
             yield pd.DataFrame({"grams": [ngrams(t).tobytes() for t in batch["text"]], "label": batch["label"], "order": pd.util.hash_array(batch["text"].to_numpy()).astype("int64")})
 
-    sample = labelled_sample(docs, labels, "quality", rows=rows).mapInPandas(extract, "grams binary, label int, order long").toPandas().sort_values("order")
-    return fit([np.frombuffer(g, dtype=np.int32) for g in sample["grams"]], sample["label"].to_numpy())
+    sample = labelled_sample(docs, labels, "quality", rows=rows).mapInPandas(extract, "grams binary, label int, order long").toArrow()
+    # The n-grams are read where Arrow holds them, so the sample is in memory only once.
+    grams, order = sample["grams"], np.argsort(sample["order"].to_numpy())
+    return fit([np.frombuffer(grams[i].as_buffer(), dtype=np.int32) for i in order.tolist()], sample["label"].to_numpy()[order])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

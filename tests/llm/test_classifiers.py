@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -39,6 +40,18 @@ def test_disguised_letters_are_folded(text, folded):
     assert toxicity.fold(text) == folded
 
 
+def test_the_fit_holds_no_values_beside_the_ngrams():
+    made = np.random.default_rng(2)
+    texts = [np.unique(made.integers(0, 1 << 14, size=5000, dtype=np.int32)) for _ in range(300)]
+    labels = made.integers(2, size=300)
+    ratios = quality.log_count_ratios(texts, labels)
+    tracemalloc.start()
+    quality.dual_coordinate_descent(texts, labels, ratios, passes=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(t.nbytes for t in texts)
+
+
 def test_weights_reach_the_optimum():
     """No random change of the weights lowers the loss, and a slow gradient method gets no further."""
     made = np.random.default_rng(1)
