@@ -18,6 +18,7 @@ from ledgerloom.functions.parsing import file_date, parse_decimal, parse_int
 from ledgerloom.functions.money import sales_price_exact
 from ledgerloom.operators.lookup import bounded_broadcast
 from ledgerloom.schemas import AMOUNT, EXPORT_FIELDS, FEED_FIELDS, REQUIRED_TYPED
+from ledgerloom.sources.feed import distinct_lines
 
 # Raw numeric fields and the typed column each one feeds.
 NUMERIC_FIELDS = {
@@ -115,7 +116,7 @@ def feed_row_count_mismatch(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
 
 def distinct_landed_lines(raw: DataFrame) -> DataFrame:
     """Each (load_file, line_no) once; lines with equal fields but other positions stay."""
-    return raw.dropDuplicates(["load_file", "line_no"]).select(*FEED_FIELDS)
+    return distinct_lines(raw.select(*FEED_FIELDS))
 
 
 def duplicate_feed_lines(raw: DataFrame) -> DataFrame:
