@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from ledgerloom import jobs
 from ledgerloom.plans import calendar as cal
 from ledgerloom.plans import daily_star, incremental
+from ledgerloom.session import checkpoint_dir
 
 from .helpers import FEED_SCHEMA, register_line as line
 
@@ -128,3 +130,16 @@ def test_refresh_agrees_with_the_order_audit(spark, small_dir):
     audit = {r["load_day"]: r for r in jobs.incremental_order_audit(spark, small_dir).collect()}
     assert star.keys() == audit.keys()
     assert all(r["facts"] + r["rejected_orders"] == audit[day]["orders"] for day, r in star.items())
+
+
+def test_judged_orders_are_stored_without_labels(spark, scratch_dir):
+    """Labels would only be stored to be left out of the fact and of the rejects."""
+    folder = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "ledgerloom-work")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    feed = spark.createDataFrame([line("f1", 2, "111-11-1111")], FEED_SCHEMA)
+    delivered = spark.createDataFrame([("f1", dt.datetime(2019, 1, 3, 8))], "load_file string, delivered_at timestamp_ntz")
+    store = incremental.IncrementalStore(spark, scratch_dir)
+    incremental.run_incremental(store, feed, delivered)
+    daily_star.refresh_star(store, cal.build_calendar(spark))
+    [judged] = [name for name in set(os.listdir(folder)) - before if name.startswith("judged-orders-")]
+    assert not {"branch", "city", "productline", "holiday"} & set(spark.read.parquet(f"{folder}/{judged}").columns)
